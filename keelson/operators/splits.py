@@ -19,6 +19,13 @@ from keelson.functions.random import uniform
 from keelson.operators.sizing import broadcast_if_small
 
 DEFAULT_BUCKETS = 256
+# Rows per bucket aimed at when the bucket count is derived from the row count.
+ROWS_PER_BUCKET = 50_000
+
+
+def buckets_for(rows: int) -> int:
+    """Bucket count for a global rank over ``rows`` rows (1 to DEFAULT_BUCKETS)."""
+    return max(1, min(DEFAULT_BUCKETS, rows // ROWS_PER_BUCKET + 1))
 
 
 def global_rank(df: DataFrame, order: list[Column], bucket: Column,
@@ -74,7 +81,7 @@ def shuffle_positions(df: DataFrame, key: str, seed: int = 42,
 
 def shuffle_split(df: DataFrame, key: str, n_train: int = 700, seed: int = 42) -> DataFrame:
     """Exactly the first ``n_train`` rows of a random permutation are 'train'."""
-    return (shuffle_positions(df, key, seed)
+    return (shuffle_positions(df, key, seed, buckets=buckets_for(df.count()))
             .withColumn("split", F.when(F.col("position") < F.lit(n_train), F.lit("train"))
                         .otherwise(F.lit("test"))))
 
@@ -102,7 +109,7 @@ def contiguous_batches(df: DataFrame, key: str, k: int = 10) -> DataFrame:
     the last slice taking the remainder (every row when n < k)."""
     n = df.count()
     size = n // k
-    ranked = rank_by(df, key)
+    ranked = rank_by(df, key, buckets=buckets_for(n))
     if size == 0:
         return ranked.withColumn("batch", F.lit(k - 1)).drop("rank")
     return (ranked.withColumn("batch", F.least(F.floor(F.col("rank") / F.lit(size)),
@@ -116,6 +123,7 @@ def epoch_batches(df: DataFrame, key: str, size: int = 50, epochs: int = 3,
     consecutive batches of ``size`` rows."""
     d = df.select(key, F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))).alias("epoch"))
     d = d.withColumn("epoch", F.col("epoch").cast("int"))
-    ranked = shuffle_positions(d, key, seed, salt="epoch_batches", partition=["epoch"])
+    ranked = shuffle_positions(d, key, seed, salt="epoch_batches", partition=["epoch"],
+                               buckets=buckets_for(df.count()))
     return ranked.select("epoch", key,
                          F.floor(F.col("position") / F.lit(size)).cast("int").alias("batch"))
