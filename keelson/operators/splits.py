@@ -86,8 +86,10 @@ def shuffle_split(df: DataFrame, key: str, n_train: int = 700, seed: int = 42) -
                         .otherwise(F.lit("test"))))
 
 
-def _order_buckets(df: DataFrame, col: str, buckets: int) -> Column:
-    """A bucket column non-decreasing in ``col``, cut at approximate quantiles."""
+def _order_buckets(df: DataFrame, col: str, buckets: int) -> list[float]:
+    """Bucket edges for ``col`` at approximate quantiles (non-decreasing buckets)."""
+    if buckets <= 1:
+        return [float("-inf"), float("inf")]
     qs = [i / buckets for i in range(1, buckets)]
     cuts = sorted(set(v for v in df.approxQuantile(col, qs, 0.001) if v is not None))
     splits = [float("-inf"), *[float(c) for c in cuts], float("inf")]
