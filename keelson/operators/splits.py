@@ -101,7 +101,10 @@ def rank_by(df: DataFrame, col: str, buckets: int = DEFAULT_BUCKETS, out: str =
     """Adds a global dense rank of rows by ``col`` (unique, non-null)."""
     splits = _order_buckets(df, col, buckets)
     d = df.withColumn("_rb_val", F.col(col).cast("double"))
-    d = Bucketizer(splits=splits, inputCol="_rb_val", outputCol="_rb_bucket").transform(d)
+    if len(splits) < 3:
+        d = d.withColumn("_rb_bucket", F.lit(0.0))
+    else:
+        d = Bucketizer(splits=splits, inputCol="_rb_val", outputCol="_rb_bucket").transform(d)
     return global_rank(d, [F.col(col)], F.col("_rb_bucket"), out=out).drop("_rb_val",
                                                                           "_rb_bucket")
 

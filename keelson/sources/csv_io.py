@@ -3,8 +3,10 @@
 Writing quotes any field holding the delimiter, a quote or a line break
 and doubles inner quotes (``escape='"'``), so names such as
 ``Smith, Mrs. "Polly"`` survive; reading back uses the same options and an
-explicit schema, so nothing is inferred and no column can shift.  An
-existing output path is an error unless the caller asks otherwise.
+explicit schema, so nothing is inferred and no column can shift.  Leading
+and trailing spaces are kept on both sides (the writer would trim them by
+default).  An existing output path is an error unless the caller asks
+otherwise.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ CSV_OPTIONS = {
     "emptyValue": "",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
