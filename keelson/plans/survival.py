@@ -31,6 +31,9 @@ from keelson.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
 
+# The metrics each job reported last in this process, by job name.
+REPORTS: dict[str, dict] = {}
+
 PREDICTION_SCHEMA = T.StructType([T.StructField("passenger_id", T.LongType()),
                                   T.StructField("survived", T.IntegerType())])
 SPLIT_SEED = 42
@@ -149,7 +152,9 @@ def _prepared(spark: SparkSession, data_dir: str, job: str, categorical_male=Fal
 
 
 def _report(spark: SparkSession, out: str, job: str, values: dict) -> None:
+    """Log a job's metrics, keep them in ``REPORTS`` and write them as a table."""
     log.info("%s: %s", job, json.dumps(values))
+    REPORTS[job] = dict(values)
     rows = [(job, k, float(v) if v is not None else None) for k, v in values.items()]
     spark.createDataFrame(rows, "job string, metric string, value double").coalesce(1) \
         .write.mode("errorifexists").parquet(f"{out}/metrics")
