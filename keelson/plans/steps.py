@@ -299,3 +299,45 @@ def lake_linear_q_job(spark: SparkSession, data_dir: str) -> DataFrame:
     version = _write_q_version(spark, w, root)
     return (spark.read.parquet(f"{root}/tables").filter(F.col("version") == version)
             .select("run_id", "state", "action", "weight"))
+
+
+# ---------------------------------------------------------------- data quality
+
+def run_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run: delivered records, re-deliveries, corrected steps, clean and
+    quarantined steps, and records that arrived more than an hour late."""
+    raw = read_table(spark, data_dir, "step_log")
+    late = (F.unix_micros("ingested_at") - F.unix_micros("logged_at")) > F.lit(3_600_000_000)
+    per_step = raw.groupBy("run_id", "t").agg(
+        F.first("env").alias("env"),
+        F.count(F.lit(1)).alias("_records"),
+        F.count_distinct("step_id").alias("_versions"),
+        F.count(F.when(late, 1)).alias("_late"))
+    winners = step_log.winning_records(raw).select("run_id", "t", "reason")
+    j = per_step.join(winners, ["run_id", "t"])
+    return j.groupBy("run_id").agg(
+        F.first("env").alias("env"),
+        F.sum("_records").alias("records"),
+        (F.sum("_records") - F.sum("_versions")).alias("redeliveries"),
+        F.count(F.when(F.col("_versions") > 1, 1)).alias("corrected_steps"),
+        F.count(F.when(F.col("reason").isNull(), 1)).alias("clean_steps"),
+        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("quarantined_steps"),
+        F.sum("_late").alias("late_records"))
+
+
+def policy_action_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per lake policy, state and action: how often the action was logged, its
+    share of the state's rows, and the mean logged probability of that action
+    where it was taken.  Importance-sampling estimates are only as good as
+    these logged probabilities; a share far from the mean probability flags
+    a mislogged policy.  Steps without a policy id are left out."""
+    tr = _transitions(spark, data_dir).filter(
+        (F.col("env") == "lake") & F.col("policy_id").isNotNull())
+    cells = tr.groupBy("policy_id", "state", "action").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("action_prob").alias("mean_logged_prob"))
+    totals = cells.groupBy("policy_id", "state").agg(F.sum("rows").alias("_state_rows"))
+    return (cells.join(totals, ["policy_id", "state"])
+            .select("policy_id", "state", "action", "rows",
+                    (F.col("rows") / F.col("_state_rows")).alias("share"),
+                    "mean_logged_prob"))

@@ -283,3 +283,27 @@ pr AS (
 SELECT policy_id, tensor, version + 1 AS version, 'target' AS role, shape,
   list_transform(range(1, len(ov) + 1), lambda i: 0.001 * ov[i] + 0.999 * tv[i]) AS vals
 FROM pr"""
+
+RUN_QUALITY_REPORT = _TRANSITIONS + """
+, ps AS (
+  SELECT run_id, t, any_value(env) AS env, count(*) AS records,
+         count(DISTINCT step_id) AS versions,
+         count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(logged_at) > 3600000000)
+           AS late
+  FROM step_log GROUP BY run_id, t)
+SELECT ps.run_id, any_value(ps.env) AS env, sum(records) AS records,
+       sum(records) - sum(versions) AS redeliveries,
+       count(*) FILTER (WHERE versions > 1) AS corrected_steps,
+       count(*) FILTER (WHERE win.reason IS NULL) AS clean_steps,
+       count(*) FILTER (WHERE win.reason IS NOT NULL) AS quarantined_steps,
+       sum(late) AS late_records
+FROM ps JOIN win ON ps.run_id = win.run_id AND ps.t = win.t
+GROUP BY ps.run_id"""
+
+POLICY_ACTION_CALIBRATION = _TRANSITIONS + """
+, cells AS (
+  SELECT policy_id, state, action, count(*) AS rows, avg(action_prob) AS mean_logged_prob
+  FROM tr WHERE env = 'lake' AND policy_id IS NOT NULL GROUP BY policy_id, state, action)
+SELECT policy_id, state, action, rows,
+       rows / sum(rows) OVER (PARTITION BY policy_id, state) AS share, mean_logged_prob
+FROM cells"""

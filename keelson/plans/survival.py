@@ -174,9 +174,14 @@ def _score_and_write(spark, model, hold, test, out, job, metric):
 
 def fit_forest(fit: DataFrame, trees: int = 200, depth: int = 10, bins: int = 64,
                seed: int = SPLIT_SEED):
+    """Binary Gini forest; node ids are cached per row (checkpointed every 10
+    iterations to the checkpoint folder) so deep trees are not re-evaluated
+    from the root on every pass, and more nodes are split per pass."""
     rf = RandomForestClassifier(featuresCol="vec", labelCol="label", numTrees=trees,
                                 maxDepth=depth, maxBins=bins, impurity="gini",
-                                featureSubsetStrategy="auto", seed=seed)
+                                featureSubsetStrategy="auto", seed=seed,
+                                cacheNodeIds=True, checkpointInterval=10,
+                                maxMemoryInMB=1024)
     return rf.fit(fit)
 
 
