@@ -22,9 +22,14 @@ def argmax(scores) -> Column:
     return (F.array_position(s, F.array_max(s)) - 1).cast("int")
 
 
-def one_hot(index, depth: int) -> Column:
-    """``depth`` doubles with 1 at ``index`` and 0 elsewhere (null index: zeros)."""
+def one_hot(index, depth: int, reverse: bool = False) -> Column:
+    """``depth`` doubles with 1 at ``index`` and 0 elsewhere (null index: zeros).
+
+    With ``reverse`` the 1 is at ``depth - 1 - index``.
+    """
     idx = _col(index)
+    if reverse:
+        idx = F.lit(depth - 1) - idx
     return F.transform(F.sequence(F.lit(0), F.lit(depth - 1)),
                        lambda i: F.when(i == idx, F.lit(1.0)).otherwise(F.lit(0.0)))
 

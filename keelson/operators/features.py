@@ -7,8 +7,12 @@ become 0 with a separate presence flag, and text is compared exactly
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Port codes with their own one-hot slot, in slot order.
 PORTS = ["S", "C", "Q"]
@@ -68,3 +72,27 @@ def features_ordinal(passengers: DataFrame) -> DataFrame:
 def rule_prediction(col: str = "sex", value: str = "female") -> Column:
     """The rule baseline: 1 when ``col`` equals ``value`` exactly, else 0."""
     return F.col(col).eqNullSafe(F.lit(value)).cast("int")
+
+
+def decode_prediction(col: str = "prediction", invert: bool = False) -> Column:
+    """A model's class prediction as an integer, optionally flipped (1 - x)."""
+    pred = F.col(col).cast("int")
+    return (F.lit(1) - pred) if invert else pred
+
+
+def map_features(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame] | Callable,
+                 schema: T.StructType | str | None = None) -> DataFrame:
+    """Apply a user's featurizer to every row.
+
+    With ``schema`` the function is arbitrary Python over pandas batches
+    (run with ``mapInPandas``, one Arrow batch at a time); without it the
+    function must map a DataFrame to a DataFrame of Column expressions and
+    is applied with ``transform``, staying inside the JVM.
+    """
+    if schema is None:
+        return df.transform(fn)
+
+    def run(batches):
+        for pdf in batches:
+            yield fn(pdf)
+    return df.mapInPandas(run, schema)

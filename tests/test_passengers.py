@@ -97,3 +97,24 @@ def test_epoch_batches(spark):
     first = {r["passenger_id"]: r["batch"] for r in out.filter("epoch = 0").collect()}
     second = {r["passenger_id"]: r["batch"] for r in out.filter("epoch = 1").collect()}
     assert first != second
+
+
+def test_decode_prediction_and_user_featurizer(spark):
+    df = spark.createDataFrame([(1, 0.0), (2, 1.0)], "passenger_id long, prediction double")
+    got = df.select(features.decode_prediction().alias("a"),
+                    features.decode_prediction(invert=True).alias("b")).collect()
+    assert [(r["a"], r["b"]) for r in got] == [(0, 1), (1, 0)]
+
+    def doubled(pdf):
+        return pdf.assign(twice=pdf["prediction"] * 2)
+    out = features.map_features(df, doubled, "passenger_id long, prediction double, twice double")
+    assert sorted(r["twice"] for r in out.collect()) == [0.0, 2.0]
+    same = features.map_features(df, lambda d: d.withColumn("twice", F.col("prediction") * 2))
+    assert sorted(r["twice"] for r in same.collect()) == [0.0, 2.0]
+
+
+def test_one_hot_reverse(spark):
+    from keelson.functions.arrays import one_hot
+    df = spark.createDataFrame([(0,), (1,), (None,)], "y int")
+    got = [r["v"] for r in df.select(one_hot("y", 2, reverse=True).alias("v")).collect()]
+    assert got == [[0.0, 1.0], [1.0, 0.0], [0.0, 0.0]]
