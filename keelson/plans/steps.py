@@ -28,12 +28,11 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean step table, written once to the shared folder and scanned from there.
 
     De-duplication shuffles every column of the log; writing its result
-    once means each later branch (rows, block summaries, joins) scans only
-    the columns it needs instead of repeating that shuffle.
+    once (with the quarantine as a second partition of the same write)
+    means each later branch (rows, block summaries, joins) scans only the
+    columns it needs instead of repeating that shuffle.
     """
-    path = f"{work_dir(spark, 'clean_steps')}/steps"
-    write_table(step_log.clean_steps(spark, data_dir), path)
-    return spark.read.parquet(path)
+    return step_log.ingest_step_log(spark, data_dir, work_dir(spark, "clean_steps"))
 
 
 def _transitions(spark: SparkSession, data_dir: str) -> DataFrame:

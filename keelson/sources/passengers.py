@@ -98,17 +98,23 @@ def passenger_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_passengers(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write valid current passengers and the quarantine table; return the former.
+    """Write the checked current passengers once; return the valid ones.
 
-    The checked rows are written once (one pass over the raw tables) and
-    both outputs are split from that written table.
+    The current rows of both manifests are written in a single pass,
+    partitioned by a ``quarantined`` flag: ``passengers/quarantined=false``
+    holds the valid rows and ``passengers/quarantined=true`` the quarantine
+    (with ``reason``).  Readers prune to their partition.
     """
-    checked_path = f"{out_dir}/checked"
-    write_table(_checked(spark, data_dir), checked_path)
-    checked = spark.read.parquet(checked_path)
-    write_table(valid_passengers(checked), f"{out_dir}/passengers")
-    write_table(invalid_passengers(checked), f"{out_dir}/quarantine")
-    return spark.read.parquet(f"{out_dir}/passengers")
+    path = f"{out_dir}/passengers"
+    checked = _checked(spark, data_dir).withColumn("quarantined", F.col("reason").isNotNull())
+    write_table(checked, path, partition_by=["quarantined"])
+    return valid_passengers(spark.read.parquet(path).filter(~F.col("quarantined")))
+
+
+def quarantined_passengers(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The quarantine written by ``ingest_passengers``."""
+    return invalid_passengers(
+        spark.read.parquet(f"{out_dir}/passengers").filter(F.col("quarantined")))
 
 
 def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:

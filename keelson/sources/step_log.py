@@ -102,14 +102,27 @@ def rejected_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_step_log(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write the clean step table and the quarantine table; return the former.
+    """Write the checked step table once; return its clean part.
 
-    Winners are computed in one aggregation and written once; the clean
-    table and the quarantine are filtered from that written table.
+    Winning records are written in a single pass, partitioned by a
+    ``quarantined`` flag: ``steps/quarantined=false`` is the clean step
+    table and ``steps/quarantined=true`` the quarantine (with ``reason``).
+    Readers of either table prune to their partition.
     """
-    winners_path = f"{out_dir}/winners"
-    write_table(winning_records(read_table(spark, data_dir, "step_log")), winners_path)
-    winners = spark.read.parquet(winners_path)
-    write_table(clean_steps_from(winners), f"{out_dir}/steps")
-    write_table(rejected_steps_from(winners), f"{out_dir}/quarantine")
-    return spark.read.parquet(f"{out_dir}/steps")
+    path = f"{out_dir}/steps"
+    checked = winning_records(read_table(spark, data_dir, "step_log"))
+    write_table(checked.withColumn("quarantined", F.col("reason").isNotNull()), path,
+                partition_by=["quarantined"])
+    return clean_table(spark, out_dir)
+
+
+def clean_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The clean step table written by ``ingest_step_log``."""
+    return (spark.read.parquet(f"{out_dir}/steps").filter(~F.col("quarantined"))
+            .select(*CLEAN_COLUMNS))
+
+
+def quarantine_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The quarantined step records written by ``ingest_step_log``."""
+    return rejected_steps_from(
+        spark.read.parquet(f"{out_dir}/steps").filter(F.col("quarantined")))
