@@ -223,3 +223,105 @@ def importance_weighted_return(transitions: DataFrame, episodes: DataFrame,
                     F.coalesce("matched", F.lit(0)).cast("long").alias("matched"),
                     F.try_divide(F.coalesce("_wsum", F.lit(0.0)),
                                  F.lit(float(n_eligible))).alias("estimate")))
+
+
+# ---------------------------------------------------------------- resumable Q-learning
+
+QSTATE_SCHEMA = T.StructType([
+    T.StructField("run_id", T.LongType()),
+    T.StructField("t_next", T.LongType()),
+    T.StructField("f_state", T.IntegerType()),
+    T.StructField("f_action", T.IntegerType()),
+    T.StructField("f_reward", T.DoubleType()),
+    T.StructField("q", T.BinaryType()),
+    T.StructField("touched", T.BinaryType()),
+])
+
+_HEADER_T = -(2 ** 63)
+
+
+def _state_rows(batches, lr: float, gamma: float):
+    """Fold (run_id, t)-sorted steps into one state row per run.
+
+    A run's optional header row (t = minimum long) carries a saved table to
+    resume from.  Every step but the run's last is applied with the next
+    step's state as next state; the last step is the frontier, kept pending
+    because its successor is not known yet.
+    """
+    out = []
+    run = q = touched = pending = None
+
+    def close():
+        if run is not None and pending is not None:
+            s, a, rew, t = pending
+            out.append((run, t, s, a, rew, np.asarray(q, dtype=np.float64).tobytes(),
+                        np.asarray(touched, dtype=np.uint8).tobytes()))
+
+    for pdf in batches:
+        cols = [pdf[c].tolist() for c in ("run_id", "t", "state", "action", "reward",
+                                          "q", "touched")]
+        for r, t, s, a, rew, hq, ht in zip(*cols):
+            if r != run:
+                close()
+                run, pending = r, None
+                q = [[0.0] * LAKE_ACTIONS for _ in range(LAKE_STATES)]
+                touched = [[0] * LAKE_ACTIONS for _ in range(LAKE_STATES)]
+            if t == _HEADER_T:
+                q = np.frombuffer(hq, dtype=np.float64).reshape(LAKE_STATES, LAKE_ACTIONS).tolist()
+                touched = np.frombuffer(ht, dtype=np.uint8).reshape(
+                    LAKE_STATES, LAKE_ACTIONS).tolist()
+                continue
+            if pending is not None:
+                ps, pa, prew, _ = pending
+                row = q[ps]
+                row[pa] += lr * (prew + gamma * max(q[s]) - row[pa])
+                touched[ps][pa] = 1
+            pending = (s, a, rew, t)
+        if len(out) > 1000:
+            yield pd.DataFrame(out, columns=QSTATE_SCHEMA.fieldNames())
+            out = []
+    close()
+    if out:
+        yield pd.DataFrame(out, columns=QSTATE_SCHEMA.fieldNames())
+
+
+def q_learning_states(steps: DataFrame, saved: DataFrame | None = None, lr: float = 0.85,
+                      gamma: float = 0.99) -> DataFrame:
+    """Per-run Q-learning state after the given clean lake steps.
+
+    ``saved`` (run_id, t_next, q, touched) resumes runs from an earlier
+    state; those runs' steps must start at the saved frontier ``t_next``.
+    """
+    rows = (steps.filter(F.col("env") == "lake")
+            .select("run_id", "t", "state", "action", "reward",
+                    F.lit(None).cast("binary").alias("q"),
+                    F.lit(None).cast("binary").alias("touched")))
+    if saved is not None:
+        headers = saved.select("run_id", F.lit(_HEADER_T).cast("long").alias("t"),
+                               F.lit(0).alias("state"), F.lit(0).alias("action"),
+                               F.lit(0.0).alias("reward"), "q", "touched")
+        rows = rows.unionByName(headers)
+    ordered = rows.repartition("run_id").sortWithinPartitions("run_id", "t")
+    return ordered.mapInPandas(lambda it: _state_rows(it, lr, gamma), QSTATE_SCHEMA)
+
+
+def q_table_from_states(states: DataFrame, lr: float = 0.85, gamma: float = 0.99
+                        ) -> DataFrame:
+    """The final table of each run: its state with the frontier step applied,
+    using the frontier's own state as next state (the run's last step)."""
+    def run(batches):
+        for pdf in batches:
+            rows = []
+            for r, s, a, rew, hq, ht in zip(*[pdf[c].tolist() for c in (
+                    "run_id", "f_state", "f_action", "f_reward", "q", "touched")]):
+                q = np.frombuffer(hq, dtype=np.float64).reshape(LAKE_STATES, LAKE_ACTIONS).copy()
+                touched = np.frombuffer(ht, dtype=np.uint8).reshape(
+                    LAKE_STATES, LAKE_ACTIONS).copy()
+                q[s, a] += lr * (rew + gamma * q[s].max() - q[s, a])
+                touched[s, a] = 1
+                for ss, aa in zip(*np.nonzero(touched)):
+                    rows.append((r, int(ss), int(aa), float(q[ss, aa])))
+            if rows:
+                yield pd.DataFrame(rows, columns=["run_id", "state", "action", "q"]).astype(
+                    {"run_id": "int64", "state": "int32", "action": "int32"})
+    return states.mapInPandas(run, Q_SCHEMA)

@@ -17,6 +17,11 @@ over all batches (a correction that arrives later wins, a re-delivery
 changes nothing), and a run's view is the one written by the newest batch
 that touched the run.  Stream progress lives in the checkpoint folder, so
 a stopped job resumes where it left off.
+
+Q-tables keep per-run state (``qstate/batch_id=N``: the table before the
+run's last known step, and that pending step).  When a batch only adds
+steps after a run's pending step, the run resumes from its state and folds
+just the new steps; otherwise it is refolded from its first step.
 """
 
 from __future__ import annotations
@@ -26,6 +31,7 @@ from pyspark.sql import functions as F
 
 from keelson.operators import episodes, values
 from keelson.sources import step_log
+from keelson.session import path_exists
 from keelson.sources.versions import latest_version
 
 VIEWS = ("episodes", "qtables")
@@ -64,8 +70,41 @@ def _episode_view(clean: DataFrame) -> DataFrame:
               .select("run_id", "episode", "env", "total_reward", "steps", "first_t", "last_t"))
 
 
-def _qtable_view(clean: DataFrame) -> DataFrame:
-    return values.q_learning_fold(episodes.build_transitions(clean), lr=0.85, gamma=0.99)
+def _saved_states(spark: SparkSession, store: str, batch_id: int) -> DataFrame | None:
+    """Each run's Q-learning state from the newest earlier batch that touched it."""
+    if not path_exists(spark, f"{store}/qstate"):
+        return None
+    touched = (spark.read.parquet(f"{store}/touched").filter(F.col("batch_id") < batch_id)
+               .groupBy("run_id").agg(F.max("batch_id").alias("batch_id")))
+    return (spark.read.parquet(f"{store}/qstate")
+            .join(touched, ["run_id", "batch_id"], "left_semi").drop("batch_id"))
+
+
+def _refresh_qtables(spark: SparkSession, store: str, batch_id: int, batch_winners: DataFrame,
+                     clean: DataFrame) -> None:
+    """Advance each touched run's Q-learning state and rewrite its table.
+
+    A run whose new records all lie after its saved frontier step resumes
+    from the saved table and folds only the new steps; a record at or before
+    the frontier (late, corrected or re-delivered) refolds the run from its
+    first step.
+    """
+    saved = _saved_states(spark, store, batch_id)
+    rows = clean
+    resume = None
+    if saved is not None:
+        first_new = batch_winners.groupBy("run_id").agg(F.min("t").alias("_first_t"))
+        resume = (saved.join(first_new, "run_id")
+                  .filter(F.col("_first_t") > F.col("t_next"))
+                  .select("run_id", "t_next", "q", "touched"))
+        rows = (clean.join(resume.select("run_id", "t_next"), "run_id", "left")
+                .filter(F.col("t_next").isNull() | (F.col("t") >= F.col("t_next")))
+                .drop("t_next"))
+    states = values.q_learning_states(rows, resume)
+    states.write.mode("overwrite").parquet(f"{store}/qstate/batch_id={batch_id}")
+    table = values.q_table_from_states(
+        spark.read.parquet(f"{store}/qstate/batch_id={batch_id}"))
+    table.write.mode("overwrite").parquet(f"{store}/qtables/batch_id={batch_id}")
 
 
 def make_batch_handler(store: str, views: tuple[str, ...] = ()):
@@ -83,10 +122,12 @@ def make_batch_handler(store: str, views: tuple[str, ...] = ()):
         stored = spark.read.parquet(f"{store}/versions")
         runs = stored.join(touched, "run_id", "left_semi")
         clean = step_log.clean_steps_from(current_winners(runs))
-        builders = {"episodes": _episode_view, "qtables": _qtable_view}
-        for view in views:
-            (builders[view](clean).write.mode("overwrite")
-             .parquet(f"{store}/{view}/batch_id={batch_id}"))
+        if "episodes" in views:
+            (_episode_view(clean).write.mode("overwrite")
+             .parquet(f"{store}/episodes/batch_id={batch_id}"))
+        if "qtables" in views:
+            batch_winners = spark.read.parquet(f"{store}/versions/batch_id={batch_id}")
+            _refresh_qtables(spark, store, batch_id, batch_winners, clean)
     return handle
 
 

@@ -167,3 +167,25 @@ def test_matmul_example_and_brute_force(spark):
     assert set(got) == {(i, j) for i, j in zip(*np.nonzero(reach))}
     for (i, j), v in got.items():
         assert abs(v - dense[i, j]) < 1e-9
+
+
+def test_resumed_q_state_equals_full_fold(spark):
+    rng = np.random.default_rng(7)
+    steps = [(r, t, "lake", int(rng.integers(16)), int(rng.integers(4)), float(rng.integers(2)))
+             for r in range(4) for t in range(0, 3 * (50 + 20 * r), 3)]
+    schema = "run_id long, t long, env string, state int, action int, reward double"
+    full = spark.createDataFrame(steps, schema)
+    whole = values.q_table_from_states(values.q_learning_states(full))
+    cut = {r: 3 * (20 + 5 * r) for r in range(4)}
+    first = spark.createDataFrame([s for s in steps if s[1] <= cut[s[0]]], schema)
+    saved = values.q_learning_states(first).collect()
+    saved_df = spark.createDataFrame(saved, values.QSTATE_SCHEMA).select(
+        "run_id", "t_next", "q", "touched")
+    t_next = {r["run_id"]: r["t_next"] for r in saved}
+    rest = spark.createDataFrame([s for s in steps if s[1] >= t_next[s[0]]], schema)
+    resumed = values.q_table_from_states(values.q_learning_states(rest, saved_df))
+    a = {(r["run_id"], r["state"], r["action"]): r["q"] for r in whole.collect()}
+    b = {(r["run_id"], r["state"], r["action"]): r["q"] for r in resumed.collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        assert abs(a[k] - b[k]) < 1e-12
