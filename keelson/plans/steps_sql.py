@@ -307,3 +307,50 @@ POLICY_ACTION_CALIBRATION = _TRANSITIONS + """
 SELECT policy_id, state, action, rows,
        rows / sum(rows) OVER (PARTITION BY policy_id, state) AS share, mean_logged_prob
 FROM cells"""
+
+# Each pole policy's newest complete network as four flat tensors.
+_NETS = """
+, lw AS (""" + LATEST_COMPLETE_WEIGHTS + """),
+nets AS (
+  SELECT policy_id,
+    any_value(vals) FILTER (WHERE role = 'online' AND tensor = 'w1') AS ow1,
+    any_value(vals) FILTER (WHERE role = 'online' AND tensor = 'w2') AS ow2,
+    any_value(vals) FILTER (WHERE role = 'target' AND tensor = 'w1') AS tw1,
+    any_value(vals) FILTER (WHERE role = 'target' AND tensor = 'w2') AS tw2
+  FROM lw GROUP BY policy_id)
+"""
+
+POLE_Q_VALUES = _TRANSITIONS + _NETS + """
+, h AS (
+  SELECT tr.run_id, tr.t, tr.policy_id, nets.ow2 AS w2,
+    list_transform(range(64), lambda j: tanh(obs[1] * ow1[j + 1] + obs[2] * ow1[64 + j + 1]
+      + obs[3] * ow1[128 + j + 1] + obs[4] * ow1[192 + j + 1])) AS h
+  FROM tr JOIN nets ON tr.policy_id = nets.policy_id WHERE tr.env = 'pole'),
+q AS (
+  SELECT run_id, t, policy_id,
+    [list_sum(list_transform(range(64), lambda j: h[j + 1] * w2[2 * j + 1])),
+     list_sum(list_transform(range(64), lambda j: h[j + 1] * w2[2 * j + 2]))] AS q
+  FROM h)
+SELECT run_id, t, policy_id, q, CASE WHEN q[2] > q[1] THEN 1 ELSE 0 END AS greedy FROM q"""
+
+DOUBLE_Q_TARGETS = _TRANSITIONS + _NETS + """
+, h AS (
+  SELECT tr.run_id, tr.t, tr.policy_id, tr.reward, tr.done, nets.ow2, nets.tw2,
+    list_transform(range(64), lambda j: tanh(next_obs[1] * ow1[j + 1]
+      + next_obs[2] * ow1[64 + j + 1] + next_obs[3] * ow1[128 + j + 1]
+      + next_obs[4] * ow1[192 + j + 1])) AS ho,
+    list_transform(range(64), lambda j: tanh(next_obs[1] * tw1[j + 1]
+      + next_obs[2] * tw1[64 + j + 1] + next_obs[3] * tw1[128 + j + 1]
+      + next_obs[4] * tw1[192 + j + 1])) AS ht
+  FROM tr JOIN nets ON tr.policy_id = nets.policy_id WHERE tr.env = 'pole'),
+s AS (
+  SELECT run_id, t, policy_id, reward, done,
+    list_sum(list_transform(range(64), lambda j: ho[j + 1] * ow2[2 * j + 1])) AS o0,
+    list_sum(list_transform(range(64), lambda j: ho[j + 1] * ow2[2 * j + 2])) AS o1,
+    list_sum(list_transform(range(64), lambda j: ht[j + 1] * tw2[2 * j + 1])) AS g0,
+    list_sum(list_transform(range(64), lambda j: ht[j + 1] * tw2[2 * j + 2])) AS g1
+  FROM h)
+SELECT run_id, t, policy_id, CASE WHEN o1 > o0 THEN 1 ELSE 0 END AS best_next_action,
+  reward + CASE WHEN done THEN 0.0
+                ELSE 0.99 * CASE WHEN o1 > o0 THEN g1 ELSE g0 END END AS target
+FROM s"""
