@@ -354,3 +354,64 @@ SELECT run_id, t, policy_id, CASE WHEN o1 > o0 THEN 1 ELSE 0 END AS best_next_ac
   reward + CASE WHEN done THEN 0.0
                 ELSE 0.99 * CASE WHEN o1 > o0 THEN g1 ELSE g0 END END AS target
 FROM s"""
+
+STREAM_EPISODE_SUMMARY = _TRANSITIONS + """
+SELECT run_id, episode, env, total_reward, steps, first_t, last_t FROM ep WHERE finished"""
+
+# Tabular Q-learning per lake run as a recursion over each run's steps in t order; the
+# table is a 64-value list indexed by state * 4 + action.
+LAKE_Q_LEARNING_JOB = _TRANSITIONS.replace("WITH win AS (", "WITH RECURSIVE win AS (", 1) + """
+, s AS (
+  SELECT run_id, CAST(row_number() OVER (PARTITION BY run_id ORDER BY t) AS BIGINT) AS k,
+         state, action, reward, next_state
+  FROM tr WHERE env = 'lake'),
+f(run_id, k, q, touched) AS (
+  SELECT run_id, CAST(0 AS BIGINT), list_transform(range(64), lambda i: CAST(0 AS DOUBLE)),
+         list_transform(range(64), lambda i: false)
+  FROM (SELECT DISTINCT run_id FROM s)
+  UNION ALL
+  SELECT f.run_id, f.k + 1,
+    list_transform(range(64), lambda i: CASE WHEN i = s.state * 4 + s.action
+      THEN f.q[i + 1] + CAST(0.85 AS DOUBLE) * (s.reward
+           + CAST(0.99 AS DOUBLE) * list_max(f.q[s.next_state * 4 + 1:s.next_state * 4 + 4])
+           - f.q[i + 1])
+      ELSE f.q[i + 1] END),
+    list_transform(range(64), lambda i: f.touched[i + 1] OR i = s.state * 4 + s.action)
+  FROM f JOIN s ON s.run_id = f.run_id AND s.k = f.k + 1),
+last AS (
+  SELECT run_id, q, touched FROM f
+  QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY k DESC) = 1),
+cells AS (SELECT run_id, q, touched, unnest(range(64)) AS c FROM last)
+SELECT run_id, CAST(c // 4 AS INTEGER) AS state, CAST(c % 4 AS INTEGER) AS action, q[c + 1] AS q
+FROM cells WHERE touched[c + 1]"""
+
+STREAM_Q_LEARNING = LAKE_Q_LEARNING_JOB
+
+# Fitted Q iteration: 20 sweeps of averaged one-step targets, the table as a 64-value list.
+FITTED_Q_ITERATION = _TRANSITIONS.replace("WITH win AS (", "WITH RECURSIVE win AS (", 1) + """
+, agg AS (
+  SELECT state * 4 + action AS c, next_state, done, count(*) AS n, sum(reward) AS r
+  FROM tr WHERE env = 'lake' GROUP BY ALL),
+cell AS (
+  SELECT c, sum(n) AS rows, sum(r) AS rsum,
+         list({'s1': next_state, 'w': CASE WHEN done THEN 0 ELSE n END}) AS pairs
+  FROM agg GROUP BY c),
+grid AS (
+  SELECT g.range AS c, coalesce(cell.rows, 0) AS rows,
+         CAST(coalesce(cell.rsum, 0) AS DOUBLE) AS rsum, cell.pairs
+  FROM range(64) g LEFT JOIN cell ON cell.c = g.range),
+consts AS (
+  SELECT list(rows ORDER BY c) AS rows, list(rsum ORDER BY c) AS rsum,
+         list(pairs ORDER BY c) AS pairs FROM grid),
+it(k, q) AS (
+  SELECT 0, list_transform(range(64), lambda i: CAST(0 AS DOUBLE))
+  UNION ALL
+  SELECT it.k + 1, list_transform(range(64), lambda i: CASE WHEN consts.rows[i + 1] > 0
+    THEN (consts.rsum[i + 1] + CAST(0.99 AS DOUBLE) * coalesce(list_sum(list_transform(
+          consts.pairs[i + 1], lambda p: p.w * list_max(it.q[p.s1 * 4 + 1:p.s1 * 4 + 4]))),
+          CAST(0 AS DOUBLE))) / consts.rows[i + 1]
+    ELSE CAST(0 AS DOUBLE) END)
+  FROM it, consts WHERE it.k < 20)
+SELECT CAST(cell.c // 4 AS INTEGER) AS state, CAST(cell.c % 4 AS INTEGER) AS action,
+       CAST(cell.rows AS BIGINT) AS rows, it.q[cell.c + 1] AS q
+FROM cell, it WHERE it.k = 20"""
