@@ -415,3 +415,40 @@ it(k, q) AS (
 SELECT CAST(cell.c // 4 AS INTEGER) AS state, CAST(cell.c % 4 AS INTEGER) AS action,
        CAST(cell.rows AS BIGINT) AS rows, it.q[cell.c + 1] AS q
 FROM cell, it WHERE it.k = 20"""
+
+# Greedy-policy evaluation: 99 sweeps of V over each policy's matching rows, start-weighted.
+EVALUATE_GREEDY_POLICY = _TRANSITIONS.replace("WITH win AS (", "WITH RECURSIVE win AS (", 1) \
+    + _QGRID + """
+, agg AS (
+  SELECT g.policy_id, tr.state, tr.next_state, tr.done, count(*) AS n, sum(tr.reward) AS r
+  FROM tr JOIN greedy g ON tr.state = g.state AND tr.action = g.greedy_action
+  WHERE tr.env = 'lake' GROUP BY ALL),
+cell AS (
+  SELECT policy_id, state, sum(n) AS rows, sum(r) AS rsum,
+         list({'s1': next_state, 'w': CASE WHEN done THEN 0 ELSE n END}) AS pairs
+  FROM agg GROUP BY policy_id, state),
+grid AS (
+  SELECT p.policy_id, g.range AS s, coalesce(cell.rows, 0) AS rows,
+         CAST(coalesce(cell.rsum, 0) AS DOUBLE) AS rsum, cell.pairs
+  FROM (SELECT DISTINCT policy_id FROM action_values) p CROSS JOIN range(16) g
+  LEFT JOIN cell ON cell.policy_id = p.policy_id AND cell.state = g.range),
+consts AS (
+  SELECT policy_id, list(rows ORDER BY s) AS rows, list(rsum ORDER BY s) AS rsum,
+         list(pairs ORDER BY s) AS pairs
+  FROM grid GROUP BY policy_id),
+it(policy_id, k, v) AS (
+  SELECT policy_id, 0, list_transform(range(16), lambda i: CAST(0 AS DOUBLE)) FROM consts
+  UNION ALL
+  SELECT it.policy_id, it.k + 1, list_transform(range(16), lambda i: CASE WHEN c.rows[i + 1] > 0
+    THEN (c.rsum[i + 1] + coalesce(list_sum(list_transform(c.pairs[i + 1],
+          lambda p: p.w * it.v[p.s1 + 1])), CAST(0 AS DOUBLE))) / c.rows[i + 1]
+    ELSE CAST(0 AS DOUBLE) END)
+  FROM it JOIN consts c ON it.policy_id = c.policy_id WHERE it.k < 99),
+starts AS (SELECT state, count(*) AS starts FROM tr WHERE env = 'lake' AND step = 0
+           GROUP BY state),
+fin AS (SELECT policy_id, v FROM it WHERE k = 99)
+SELECT fin.policy_id,
+  (SELECT sum(fin.v[starts.state + 1] * starts.starts) / sum(starts.starts) FROM starts
+   WHERE starts.state BETWEEN 0 AND 15) AS value,
+  len(list_filter(c.rows, lambda x: x > 0)) / 16.0 AS coverage
+FROM fin JOIN consts c ON fin.policy_id = c.policy_id"""
