@@ -29,3 +29,11 @@ k AS (SELECT label, count(*) AS images,
 SELECT k.label, k.images, list(m.mv ORDER BY m.idx) AS mean_pixels, k.ink
 FROM k JOIN m ON k.label = m.label
 GROUP BY k.label, k.images, k.ink"""
+
+# The default kernel: one 5×5 kernel of 1/25 with bias 0, zero padding, stride 1.
+DIGIT_CONV_FEATURES = _DECODED + """
+SELECT image_id, list_transform(range(784), lambda k: list_sum(list_transform(range(25),
+  lambda q: CASE WHEN k // 28 + q // 5 - 2 BETWEEN 0 AND 27 AND k % 28 + q % 5 - 2 BETWEEN 0 AND 27
+    THEN CAST(p[(k // 28 + q // 5 - 2) * 28 + (k % 28 + q % 5 - 2) + 1] AS DOUBLE) * (1.0 / 25)
+    ELSE CAST(0 AS DOUBLE) END))) AS features
+FROM d"""
