@@ -1,4 +1,4 @@
-"""Comparing query results with reference results (for tests).
+"""Comparing query results with expected results (for tests).
 
 Rows are compared as multisets after normalising values: floats rounded
 to a number of significant digits (and
@@ -75,15 +75,15 @@ def compare(spark_df, con, sql: str, digits: int = 9) -> tuple[bool, str]:
     cols = list(spark_df.columns)
     missing = [c for c in cols if c not in d_cols]
     if missing:
-        return False, f"reference lacks columns {missing}"
+        return False, f"expected result lacks columns {missing}"
     a = normalise(s_rows, cols, digits)
     b = normalise(d_rows, cols, digits)
     if a == b:
         return True, f"{sum(a.values())} rows equal"
     only_a = list((a - b).elements())[:3]
     only_b = list((b - a).elements())[:3]
-    return False, (f"spark {sum(a.values())} rows, reference {sum(b.values())} rows; "
-                   f"only in spark {only_a}; only in reference {only_b}")
+    return False, (f"spark {sum(a.values())} rows, expected {sum(b.values())} rows; "
+                   f"only in spark {only_a}; only in expected {only_b}")
 
 
 def duckdb_with_tables(data_dir: str, names: list[str]):
