@@ -52,7 +52,9 @@ def attach_q(transitions: DataFrame, action_values: DataFrame, next_state: bool
              ) -> DataFrame:
     """Lake transitions whose policy has a Q-table, with its vector for the state
     (``q``) and optionally for the next state (``next_q``)."""
-    qv = broadcast_if_small(q_vectors(action_values))
+    # At most one vector per (stored cell's policy, state): bounded by the stored rows × 16.
+    qv = broadcast_if_small(q_vectors(action_values), bound=action_values.select("policy_id"),
+                            per_row=LAKE_STATES)
     lake = transitions.filter(F.col("env") == "lake")
     out = lake.join(qv, ["policy_id", "state"])
     if next_state:

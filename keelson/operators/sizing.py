@@ -14,10 +14,17 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                       bound: DataFrame | None = None, per_row: int = 1) -> DataFrame:
     """``F.broadcast(df)`` when df has at most ``max_rows`` rows, else df itself.
 
     The count runs once on the (small, typically parameter-sized) table.
+    When ``bound`` is given, its row count times ``per_row`` is used as the
+    upper bound instead (for example a raw table counted from file
+    metadata, in place of a derived table that would have to be computed).
     """
-    n = df.limit(max_rows + 1).count()
+    if bound is not None:
+        n = bound.limit(max_rows // per_row + 1).count() * per_row
+    else:
+        n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

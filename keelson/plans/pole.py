@@ -119,7 +119,12 @@ def pole_double_dqn_job(spark: SparkSession, data_dir: str, rounds: int = 10,
     tr = episodes.build_transitions(steps).filter(F.col("env") == "pole")
     raw_weights = read_table(spark, data_dir, "policy_weights")
     latest = networks.latest_complete_weights(raw_weights)
-    nets_df = networks.policy_networks(latest).collect()
+    policy_nets = networks.policy_networks(latest)
+    n_policies = policy_nets.limit(networks.MAX_BROADCAST_POLICIES + 1).count()
+    if n_policies > networks.MAX_BROADCAST_POLICIES:
+        raise ValueError(f"more than {networks.MAX_BROADCAST_POLICIES} policies to train at once; "
+                         "train them in groups")
+    nets_df = policy_nets.collect()
     nets = {}
     versions = {}
     for r in nets_df:
