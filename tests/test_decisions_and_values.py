@@ -189,3 +189,61 @@ def test_resumed_q_state_equals_full_fold(spark):
     assert a.keys() == b.keys()
     for k in a:
         assert abs(a[k] - b[k]) < 1e-12
+
+
+def _pole_rows(spark, n, seed=0):
+    # Made-up pole transitions for the test.
+    rng = np.random.default_rng(seed)
+    rows = []
+    for t in range(n):
+        obs = [float(v) for v in rng.normal(size=4)]
+        rows.append((1, t, "pole", 2001, 0, t, t, None, obs, int(rng.integers(2)),
+                     float(rng.uniform(0.05, 0.95)), 1.0, None, obs, False))
+    return spark.createDataFrame(
+        rows, "run_id long, t long, env string, policy_id long, episode long, step long, "
+              "position long, state int, obs array<double>, action int, action_prob double, "
+              "reward double, next_state int, next_obs array<double>, done boolean")
+
+
+def _weights(spark, seed=1):
+    rng = np.random.default_rng(seed)
+    rows = []
+    for role in ("online", "target"):
+        rows.append((2001, 3, role, "w1", [4, 64], [float(v) for v in rng.normal(size=256)]))
+        rows.append((2001, 3, role, "w2", [64, 2], [float(v) for v in rng.normal(size=128)]))
+    return spark.createDataFrame(
+        rows, "policy_id long, version int, role string, tensor string, shape array<int>, "
+              "vals array<double>")
+
+
+def test_dropout_with_keep_one_is_greedy(spark):
+    tr = _pole_rows(spark, 300)
+    latest = networks.latest_complete_weights(_weights(spark))
+    greedy = {(r["run_id"], r["t"]): r["greedy"]
+              for r in networks.pole_q_values(tr, latest).collect()}
+    full_keep = {(r["run_id"], r["t"]): r["action"]
+                 for r in networks.dropout_actions(tr, latest, epsilon=0.1).collect()}
+    assert full_keep == greedy
+    dropped = {(r["run_id"], r["t"]): r["action"]
+               for r in networks.dropout_actions(tr, latest, epsilon=0.6, seed=3).collect()}
+    assert dropped.keys() == greedy.keys() and dropped != greedy
+
+
+def test_random_and_bernoulli_shares(spark):
+    rows = [(r, t, "lake" if r % 2 else "pole", 1, 0, t, t, 0, None, 1, 0.8, 0.0, 0, None,
+             False) for r in range(4) for t in range(10000)]
+    tr = spark.createDataFrame(
+        rows, "run_id long, t long, env string, policy_id long, episode long, step long, "
+              "position long, state int, obs array<double>, action int, action_prob double, "
+              "reward double, next_state int, next_obs array<double>, done boolean")
+    got = decisions.random_actions(tr, seed=2).join(tr.select("run_id", "t", "env"),
+                                                    ["run_id", "t"])
+    for env, k in (("lake", 4), ("pole", 2)):
+        part = got.filter(F.col("env") == env)
+        n = part.count()
+        for a, c in ((r["action"], r["count"]) for r in part.groupBy("action").count().collect()):
+            assert 0 <= a < k and abs(c / n - 1 / k) < 0.01
+    b = decisions.bernoulli_actions(tr, seed=2)
+    assert b.count() == 20000
+    share = b.agg(F.avg("sampled_action")).first()[0]
+    assert abs(share - 0.8) < 0.02
