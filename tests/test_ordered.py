@@ -131,3 +131,18 @@ def test_episode_summary_flags_unfinished(spark):
     ep = {r["episode"]: r for r in episodes.episode_summary(tr).collect()}
     assert ep[0]["finished"] and not ep[1]["finished"]
     assert ep[1]["total_reward"] == 2.0 and ep[0]["steps"] == 2
+
+
+def test_episode_reward_quantiles_rank_law(spark, mid_dir):
+    ep = episodes.episode_summary(episodes.build_transitions(step_log.clean_steps(spark, mid_dir)))
+    rows = ep.select("env", "total_reward", "steps").collect()
+    got = episodes.episode_reward_quantiles(ep).collect()
+    assert {(r["env"], r["q"]) for r in got} == {(e, q) for e in {x["env"] for x in rows}
+                                                for q in (0.5, 0.9, 0.99)}
+    for r in got:
+        for col, out in (("total_reward", "reward_quantile"), ("steps", "steps_quantile")):
+            vals = sorted(float(x[col]) for x in rows if x["env"] == r["env"])
+            n = len(vals)
+            lo, hi = r["q"] * n - 0.01 * n, r["q"] * n + 0.01 * n
+            ranks = [i + 1 for i, v in enumerate(vals) if v == r[out]]
+            assert ranks and any(lo - 1 <= k <= hi + 1 for k in ranks)
