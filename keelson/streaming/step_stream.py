@@ -4,9 +4,9 @@ A file stream of step-log records (Parquet, in arrival order) feeds
 ``foreachBatch``.  Each micro-batch:
 
 1. reduces its records to the latest version per (run_id, t), with the
-   validation reason, and writes them to ``versions/batch_id=N`` – an
-   overwrite of that batch's own folder, so a batch replayed after a
-   failure rewrites the same rows and never duplicates them;
+   validation reason, and appends them to ``versions/batch_id=N``.  Nothing
+   is ever overwritten or deleted: a batch replayed after a failure appends
+   the same rows again, and every reader drops such exact copies;
 2. for the runs the batch touched, recomputes the derived per-run views
    from all stored versions of those runs (a late record can renumber a
    run's episodes or change its Q-table from that step on) and writes them
@@ -58,7 +58,7 @@ def latest_view(spark: SparkSession, store: str, view: str) -> DataFrame:
     The newest batch is taken from the per-batch list of touched runs, so a
     run whose recomputed view became empty does not fall back to stale rows.
     """
-    df = spark.read.parquet(f"{store}/{view}")
+    df = spark.read.parquet(f"{store}/{view}").dropDuplicates()
     touched = spark.read.parquet(f"{store}/touched")
     newest = touched.groupBy("run_id").agg(F.max("batch_id").alias("batch_id"))
     return df.join(newest, ["run_id", "batch_id"], "left_semi").drop("batch_id")
@@ -77,7 +77,8 @@ def _saved_states(spark: SparkSession, store: str, batch_id: int) -> DataFrame |
     touched = (spark.read.parquet(f"{store}/touched").filter(F.col("batch_id") < batch_id)
                .groupBy("run_id").agg(F.max("batch_id").alias("batch_id")))
     return (spark.read.parquet(f"{store}/qstate")
-            .join(touched, ["run_id", "batch_id"], "left_semi").drop("batch_id"))
+            .join(touched, ["run_id", "batch_id"], "left_semi").drop("batch_id")
+            .dropDuplicates(["run_id"]))
 
 
 def _refresh_qtables(spark: SparkSession, store: str, batch_id: int, batch_winners: DataFrame,
@@ -101,10 +102,10 @@ def _refresh_qtables(spark: SparkSession, store: str, batch_id: int, batch_winne
                 .filter(F.col("t_next").isNull() | (F.col("t") >= F.col("t_next")))
                 .drop("t_next"))
     states = values.q_learning_states(rows, resume)
-    states.write.mode("overwrite").parquet(f"{store}/qstate/batch_id={batch_id}")
+    states.write.mode("append").parquet(f"{store}/qstate/batch_id={batch_id}")
     table = values.q_table_from_states(
-        spark.read.parquet(f"{store}/qstate/batch_id={batch_id}"))
-    table.write.mode("overwrite").parquet(f"{store}/qtables/batch_id={batch_id}")
+        spark.read.parquet(f"{store}/qstate/batch_id={batch_id}").dropDuplicates(["run_id"]))
+    table.write.mode("append").parquet(f"{store}/qtables/batch_id={batch_id}")
 
 
 def make_batch_handler(store: str, views: tuple[str, ...] = ()):
@@ -112,18 +113,17 @@ def make_batch_handler(store: str, views: tuple[str, ...] = ()):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         winners = step_log.winning_records(batch)
-        (winners.write.mode("overwrite")
-         .parquet(f"{store}/versions/batch_id={batch_id}"))
+        winners.write.mode("append").parquet(f"{store}/versions/batch_id={batch_id}")
         if not views:
             return
         touched = spark.read.parquet(f"{store}/versions/batch_id={batch_id}").select(
             "run_id").distinct()
-        touched.write.mode("overwrite").parquet(f"{store}/touched/batch_id={batch_id}")
+        touched.write.mode("append").parquet(f"{store}/touched/batch_id={batch_id}")
         stored = spark.read.parquet(f"{store}/versions")
         runs = stored.join(touched, "run_id", "left_semi")
         clean = step_log.clean_steps_from(current_winners(runs))
         if "episodes" in views:
-            (_episode_view(clean).write.mode("overwrite")
+            (_episode_view(clean).write.mode("append")
              .parquet(f"{store}/episodes/batch_id={batch_id}"))
         if "qtables" in views:
             batch_winners = spark.read.parquet(f"{store}/versions/batch_id={batch_id}")

@@ -38,6 +38,9 @@ def test_stream_restart_equals_batch(spark, small_dir):
     step_stream.run_step_stream(spark, src, store, ckpt, views)
     # A third start finds nothing new and changes nothing.
     step_stream.run_step_stream(spark, src, store, ckpt, views)
+    # Replaying the last batch, as after a failure before its commit, changes nothing.
+    last = spark.read.parquet(os.path.join(store, "touched")).agg(F.max("batch_id")).first()[0]
+    step_stream.make_batch_handler(store, views)(slices[-1], int(last))
 
     clean = step_log.clean_steps(spark, small_dir)
     streamed = step_stream.clean_table(spark, store)
