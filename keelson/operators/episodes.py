@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.operators.ordered import DEFAULT_BLOCK, linear_recurrence, prefix_sums
+from keelson.session import materialize
 
 TRANSITION_COLUMNS = ["run_id", "t", "env", "policy_id", "episode", "step", "state", "obs",
                       "action", "action_prob", "reward", "next_state", "next_obs", "done"]
@@ -171,10 +172,19 @@ def standardize_in_group(df: DataFrame, col: str, keys: list[str], out: str) ->
               .drop("_z_mean", "_z_sd"))
 
 
-def standardized_returns(transitions: DataFrame, gamma: float = 0.99) -> DataFrame:
-    """Discounted returns z-scored within each episode (policy-gradient advantages)."""
-    return standardize_in_group(discounted_return(transitions, gamma), "discounted_return",
-                                ["run_id", "episode"], "advantage")
+def standardized_returns(transitions: DataFrame, gamma: float = 0.99,
+                         materialize_returns: bool = False) -> DataFrame:
+    """Discounted returns z-scored within each episode (policy-gradient advantages).
+
+    The returns feed both the per-episode statistics and the rows they are
+    joined back to; ``materialize_returns`` checkpoints them first so they
+    are computed once.
+    """
+    returns = discounted_return(transitions, gamma)
+    if materialize_returns:
+        returns = materialize(returns)
+    return standardize_in_group(returns, "discounted_return", ["run_id", "episode"],
+                                "advantage")
 
 
 def best_rolling_reward(episodes: DataFrame, n: int = 100) -> DataFrame:

@@ -102,7 +102,10 @@ def rank_by(df: DataFrame, col: str, buckets: int = DEFAULT_BUCKETS, out: str =
     splits = _order_buckets(df, col, buckets)
     d = df.withColumn("_rb_val", F.col(col).cast("double"))
     if len(splits) < 3:
-        d = d.withColumn("_rb_bucket", F.lit(0.0))
+        # One bucket (nulls, if any, first); the key stays data-dependent so the
+        # offset join remains an equi-join.
+        d = d.withColumn("_rb_bucket", F.when(F.col("_rb_val").isNotNull(), F.lit(0.0))
+                         .otherwise(F.lit(-1.0)))
     else:
         d = Bucketizer(splits=splits, inputCol="_rb_val", outputCol="_rb_bucket").transform(d)
     return global_rank(d, [F.col(col)], F.col("_rb_bucket"), out=out).drop("_rb_val",

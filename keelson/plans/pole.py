@@ -66,7 +66,7 @@ def pole_policy_gradient_job(spark: SparkSession, data_dir: str, rounds: int = 3
     out = work_dir(spark, "pole_policy_gradient_job")
     steps = step_log.ingest_step_log(spark, data_dir, f"{out}/ingest")
     tr = episodes.build_transitions(steps).filter(F.col("env") == "pole")
-    adv = episodes.standardized_returns(tr, gamma)
+    adv = episodes.standardized_returns(tr, gamma, materialize_returns=True)
     sizes = adv.groupBy("run_id", "episode").agg(F.count(F.lit(1)).alias("episode_rows"))
     rows = adv.join(sizes, ["run_id", "episode"])
     if episode_share < 1.0:

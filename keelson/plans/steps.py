@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from keelson.functions.arrays import one_hot
 from keelson.functions.schedules import inverse_decay, linear_anneal
 from keelson.operators import decisions, episodes, networks, qtables, replay, values
-from keelson.session import work_dir
+from keelson.session import materialize, work_dir
 from keelson.sources import params, step_log
 from keelson.sources.tables import read_table, write_table
 
@@ -40,7 +40,9 @@ def _transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return episodes.episode_summary(_transitions(spark, data_dir))
+    """Episode summaries, checkpointed: most episode reports read them in several
+    branches (running totals, shifted self-joins, block sums)."""
+    return materialize(episodes.episode_summary(_transitions(spark, data_dir)))
 
 
 def _action_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +107,8 @@ def discounted_return(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardized_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return episodes.standardized_returns(_transitions(spark, data_dir), 0.99).select(
+    return episodes.standardized_returns(_transitions(spark, data_dir), 0.99,
+                                         materialize_returns=True).select(
         "run_id", "t", "episode", "discounted_return", "advantage")
 
 
@@ -204,7 +207,8 @@ def logged_action_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def episode_policy_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """-mean(ln(action_prob) * advantage) per pole episode over rows with a probability."""
     adv = episodes.standardized_returns(
-        _transitions(spark, data_dir).filter(F.col("env") == "pole"), 0.99)
+        _transitions(spark, data_dir).filter(F.col("env") == "pole"), 0.99,
+        materialize_returns=True)
     usable = adv.filter(F.col("action_prob").isNotNull())
     return usable.groupBy("run_id", "episode").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -212,7 +216,7 @@ def episode_policy_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def importance_weighted_return(spark: SparkSession, data_dir: str) -> DataFrame:
-    tr = _transitions(spark, data_dir)
+    tr = materialize(_transitions(spark, data_dir))
     return values.importance_weighted_return(tr, episodes.episode_summary(tr),
                                              _action_values(spark, data_dir))
 
@@ -260,7 +264,7 @@ def fitted_q_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_greedy_policy(spark: SparkSession, data_dir: str) -> DataFrame:
-    tr = _transitions(spark, data_dir)
+    tr = materialize(_transitions(spark, data_dir))
     return values.evaluate_greedy_policy(tr, _action_values(spark, data_dir),
                                          episodes.start_state_counts(tr))
 

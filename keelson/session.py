@@ -82,3 +82,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def materialize(df):
+    """Cut a DataFrame's lineage with a reliable checkpoint in the shared folder.
+
+    Used where one intermediate result feeds several branches of a plan, so
+    it is computed once instead of once per branch (and a lost executor
+    does not force recomputing it from the raw tables).
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
