@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from keelson.functions.random import uniform
+
 
 def _col(c) -> Column:
     return c if isinstance(c, Column) else F.col(c)
@@ -81,3 +83,29 @@ def activation(values, kind: str) -> Column:
 
 def element_sum(values) -> Column:
     return F.aggregate(_col(values), F.lit(0.0), lambda acc, x: acc + x)
+
+
+def dropout(values, keep: float, seed: int, *keys) -> Column:
+    """Zero each element with probability 1 - keep and scale survivors by 1 / keep.
+
+    Each element's draw is a hash of (seed, keys, element index), so the mask
+    is fixed per row and element and does not depend on partitioning.
+    """
+    v = _col(values)
+    if keep >= 1.0:
+        return v
+    k = F.lit(float(keep))
+    return F.transform(v, lambda x, i: F.when(uniform(seed, "dropout", *keys, i) < k, x / k)
+                       .otherwise(F.lit(0.0)))
+
+
+def to_grid(values, rows: int, cols: int) -> Column:
+    """A flat row-major array as ``rows`` arrays of ``cols`` elements."""
+    v = _col(values)
+    return F.transform(F.sequence(F.lit(0), F.lit(rows - 1)),
+                       lambda r: F.slice(v, r * F.lit(cols) + 1, cols))
+
+
+def from_grid(grid) -> Column:
+    """A grid (array of rows) back to a flat row-major array."""
+    return F.flatten(_col(grid))

@@ -96,3 +96,12 @@ def map_features(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame] | Cal
         for pdf in batches:
             yield fn(pdf)
     return df.mapInPandas(run, schema)
+
+
+def feature_width(df: DataFrame, col: str = "features") -> int:
+    """Length of the first row's feature array or vector (sizes an input layer)."""
+    first = df.select(col).limit(1).first()
+    if first is None:
+        return 0
+    value = first[0]
+    return int(value.size) if hasattr(value, "size") else len(value)

@@ -83,3 +83,40 @@ def test_double_dqn_gradient():
     for k, g in ((0, g1), (1, g2)):
         for idx in rng.choice(g.size, size=5, replace=False):
             assert abs(_numeric(loss, [w1, w2], k, idx) - g.flat[idx]) < 1e-5
+
+
+def test_gradient_estimator_learns_a_separable_rule(spark):
+    from keelson.operators.training import GradientEstimator
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(400, 2))
+    rows = [([float(a), float(b)], int(a + b > 0)) for a, b in x]
+    df = spark.createDataFrame(rows, "features array<double>, label int")
+
+    def loss_grad(ps, pdf):
+        xb = np.stack(pdf["features"].to_numpy())
+        y = pdf["label"].to_numpy()
+        logits, acts = dn.forward(ps, xb, "tanh")
+        loss, d = dn.cross_entropy_grad(logits, y)
+        return loss, dn.backward(ps, acts, d, "tanh")
+
+    def predict(ps, pdf):
+        return dn.forward(ps, np.stack(pdf["features"].to_numpy()), "tanh")[0].argmax(axis=1)
+
+    model = GradientEstimator(dn.init_layers([2, 4, 2], seed=1), loss_grad, predict,
+                              rounds=40, lr=0.05).fit(df)
+    scored = model.transform(df.select("features", "label"), ["label"]).collect()
+    acc = np.mean([r["label"] == r["prediction"] for r in scored])
+    assert acc > 0.9 and model.history[-1] < model.history[0]
+
+
+def test_array_helpers(spark):
+    from pyspark.sql import functions as F
+    from keelson.functions.arrays import dropout, from_grid, to_grid
+    from keelson.operators.features import feature_width
+    df = spark.createDataFrame([(1, [float(i) for i in range(6)])], "id long, v array<double>")
+    got = df.select(to_grid("v", 2, 3).alias("g"), from_grid(to_grid("v", 2, 3)).alias("f"),
+                    dropout("v", 1.0, 3, F.col("id")).alias("d1"),
+                    dropout("v", 0.5, 3, F.col("id")).alias("d")).first()
+    assert got["g"] == [[0.0, 1.0, 2.0], [3.0, 4.0, 5.0]] and got["f"] == got["d1"]
+    assert all(d in (0.0, 2 * v) for d, v in zip(got["d"], got["f"]))
+    assert feature_width(df, "v") == 6
