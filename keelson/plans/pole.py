@@ -46,14 +46,25 @@ def _stack(col) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=float) for v in col.to_numpy()])
 
 
-def _policy_loss_grad(ps, pdf: pd.DataFrame):
+def _policy_loss_grad(ps, pdf: pd.DataFrame, clip: float = 5.0):
+    """REINFORCE loss -sum(rho * log pi(a|s) * advantage / episode length) and its
+    gradient.  rho = pi(a|s) / mu(a|s) corrects for the logging policy mu
+    (the logged probability of the taken action), is clipped at ``clip``
+    and treated as a constant weight; rows without a logged probability
+    get rho = 1."""
     x = _stack(pdf["obs"])
     a = pdf["action"].to_numpy().astype(float)
     w = pdf["advantage"].to_numpy() / pdf["episode_rows"].to_numpy()
     z, acts = dn.forward(ps, x, "relu", bias=False)
     p = 1.0 / (1.0 + np.exp(-z[:, 0]))
     p = np.clip(p, 1e-12, 1 - 1e-12)
-    logp = a * np.log(p) + (1 - a) * np.log(1 - p)
+    pi = a * p + (1 - a) * (1 - p)
+    if "action_prob" in pdf:
+        mu = pdf["action_prob"].to_numpy(dtype=float, na_value=np.nan)
+        rho = np.where(np.isnan(mu) | (mu <= 0), 1.0, np.minimum(pi / np.where(mu > 0, mu, 1.0),
+                                                                  clip))
+        w = w * rho
+    logp = np.log(pi)
     loss = float(-(logp * w).sum())
     d = (-(a - p) * w)[:, None]
     return loss, dn.backward(ps, acts, d, "relu", bias=False)
@@ -61,20 +72,32 @@ def _policy_loss_grad(ps, pdf: pd.DataFrame):
 
 def pole_policy_gradient_job(spark: SparkSession, data_dir: str, rounds: int = 30,
                              lr: float = 0.01, gamma: float = 0.99,
-                             episode_share: float = 1.0, seed: int = 1234) -> DataFrame:
-    """REINFORCE on logged pole episodes; returns the saved weight table."""
+                             episode_share: float = 0.25, clip: float = 5.0,
+                             seed: int = 1234) -> DataFrame:
+    """REINFORCE on logged pole episodes; returns the saved weight table.
+
+    Each round is one Adam step on the summed per-episode gradients of a
+    hashed draw of about ``episode_share`` of the episodes (a fresh draw per
+    round), weighted by clipped importance ratios against the logged
+    action probabilities.
+    """
     out = work_dir(spark, "pole_policy_gradient_job")
     steps = step_log.ingest_step_log(spark, data_dir, f"{out}/ingest")
     tr = episodes.build_transitions(steps).filter(F.col("env") == "pole")
     adv = episodes.standardized_returns(tr, gamma, materialize_returns=True)
     sizes = adv.groupBy("run_id", "episode").agg(F.count(F.lit(1)).alias("episode_rows"))
     rows = adv.join(sizes, ["run_id", "episode"])
-    if episode_share < 1.0:
-        rows = rows.filter(uniform(seed, "pg_episodes", "run_id", "episode")
-                           < F.lit(episode_share))
-    data = rows.select("obs", "action", "advantage", "episode_rows")
+    data = rows.select("run_id", "episode", "obs", "action", "action_prob", "advantage",
+                       "episode_rows")
+
+    def batch(r):
+        if episode_share >= 1.0:
+            return F.lit(True)
+        return uniform(seed, f"pg_round_{r}", "run_id", "episode") < F.lit(episode_share)
+
     init = dn.init_layers(PG_SIZES, seed, bias=False, scale="xavier")
-    ps, history = gradient_rounds(data, init, _policy_loss_grad, rounds=rounds, lr=lr)
+    ps, history = gradient_rounds(data, init, lambda p, pdf: _policy_loss_grad(p, pdf, clip),
+                                  rounds=rounds, lr=lr, batch_filter=batch)
     store = f"{out}/params"
     params.save_tensors(spark, store, {"w1": ps[0], "w2": ps[1]})
     _report(spark, out, "pole_policy_gradient_job",
