@@ -82,25 +82,28 @@ def _saved_states(spark: SparkSession, store: str, batch_id: int) -> DataFrame |
 
 
 def _refresh_qtables(spark: SparkSession, store: str, batch_id: int, batch_winners: DataFrame,
-                     clean: DataFrame) -> None:
+                     stored: DataFrame) -> None:
     """Advance each touched run's Q-learning state and rewrite its table.
 
     A run whose new records all lie after its saved frontier step resumes
-    from the saved table and folds only the new steps; a record at or before
+    from the saved table and folds only the steps from the frontier on (the
+    frontier filter is applied to the stored versions before they are
+    de-duplicated, so only those steps are shuffled); a record at or before
     the frontier (late, corrected or re-delivered) refolds the run from its
     first step.
     """
     saved = _saved_states(spark, store, batch_id)
-    rows = clean
+    versions = stored
     resume = None
     if saved is not None:
         first_new = batch_winners.groupBy("run_id").agg(F.min("t").alias("_first_t"))
         resume = (saved.join(first_new, "run_id")
                   .filter(F.col("_first_t") > F.col("t_next"))
                   .select("run_id", "t_next", "q", "touched"))
-        rows = (clean.join(resume.select("run_id", "t_next"), "run_id", "left")
-                .filter(F.col("t_next").isNull() | (F.col("t") >= F.col("t_next")))
-                .drop("t_next"))
+        versions = (stored.join(resume.select("run_id", "t_next"), "run_id", "left")
+                    .filter(F.col("t_next").isNull() | (F.col("t") >= F.col("t_next")))
+                    .drop("t_next"))
+    rows = step_log.clean_steps_from(current_winners(versions))
     states = values.q_learning_states(rows, resume)
     states.write.mode("append").parquet(f"{store}/qstate/batch_id={batch_id}")
     table = values.q_table_from_states(
@@ -121,13 +124,13 @@ def make_batch_handler(store: str, views: tuple[str, ...] = ()):
         touched.write.mode("append").parquet(f"{store}/touched/batch_id={batch_id}")
         stored = spark.read.parquet(f"{store}/versions")
         runs = stored.join(touched, "run_id", "left_semi")
-        clean = step_log.clean_steps_from(current_winners(runs))
         if "episodes" in views:
+            clean = step_log.clean_steps_from(current_winners(runs))
             (_episode_view(clean).write.mode("append")
              .parquet(f"{store}/episodes/batch_id={batch_id}"))
         if "qtables" in views:
             batch_winners = spark.read.parquet(f"{store}/versions/batch_id={batch_id}")
-            _refresh_qtables(spark, store, batch_id, batch_winners, clean)
+            _refresh_qtables(spark, store, batch_id, batch_winners, runs)
     return handle
 
 
