@@ -64,10 +64,78 @@ def latest_view(spark: SparkSession, store: str, view: str) -> DataFrame:
     return df.join(newest, ["run_id", "batch_id"], "left_semi").drop("batch_id")
 
 
-def _episode_view(clean: DataFrame) -> DataFrame:
+EPISODE_COLUMNS = ["run_id", "episode", "env", "total_reward", "steps", "first_t", "last_t"]
+
+
+def _saved_episode_states(spark: SparkSession, store: str, batch_id: int) -> DataFrame | None:
+    if not path_exists(spark, f"{store}/epstate"):
+        return None
+    touched = (spark.read.parquet(f"{store}/touched").filter(F.col("batch_id") < batch_id)
+               .groupBy("run_id").agg(F.max("batch_id").alias("batch_id")))
+    return (spark.read.parquet(f"{store}/epstate")
+            .join(touched, ["run_id", "batch_id"], "left_semi").drop("batch_id")
+            .dropDuplicates(["run_id"]))
+
+
+def _refresh_episodes(spark: SparkSession, store: str, batch_id: int, batch_winners: DataFrame,
+                      stored: DataFrame) -> None:
+    """Write the touched runs' newly finished episodes and their episode state.
+
+    Finished episodes before a run's open (unfinished) episode cannot change
+    while new records only arrive after the run's last clean step, so such a
+    run resumes: only its steps from the open episode on are de-duplicated
+    and numbered, offset by its count of finished episodes, and the new
+    finished episodes are appended.  A record at or before the last clean
+    step refolds the run and restarts its view at this batch (``base``).
+    """
+    saved = _saved_episode_states(spark, store, batch_id)
+    versions = stored
+    resume = None
+    if saved is not None:
+        first_new = batch_winners.groupBy("run_id").agg(F.min("t").alias("_first_t"))
+        resume = (saved.join(first_new, "run_id")
+                  .filter(F.col("_first_t") > F.col("t_last"))
+                  .select("run_id", "t_last", "t_from", "done_count", "base"))
+        versions = (stored.join(resume.select("run_id", "t_from"), "run_id", "left")
+                    .filter(F.col("t_from").isNull() | (F.col("t") >= F.col("t_from")))
+                    .drop("t_from"))
+    clean = step_log.clean_steps_from(current_winners(versions))
     ep = episodes.episode_summary(episodes.build_transitions(clean))
-    return (ep.filter(F.col("finished"))
-              .select("run_id", "episode", "env", "total_reward", "steps", "first_t", "last_t"))
+    if resume is not None:
+        ep = (ep.join(resume.select("run_id", "done_count"), "run_id", "left")
+              .withColumn("episode", F.col("episode") + F.coalesce("done_count", F.lit(0)))
+              .drop("done_count"))
+    ep = ep.persist()
+    try:
+        (ep.filter(F.col("finished")).select(*EPISODE_COLUMNS).write.mode("append")
+         .parquet(f"{store}/episodes/batch_id={batch_id}"))
+        per_run = ep.groupBy("run_id").agg(
+            F.max("last_t").alias("t_last"),
+            F.count(F.when(F.col("finished"), 1)).alias("_new_done"),
+            F.min(F.when(~F.col("finished"), F.col("first_t"))).alias("_open_from"),
+            F.max("last_t").alias("_max_t"))
+        old = (resume.select("run_id", F.col("done_count").alias("_old_done"), "base")
+               if resume is not None else None)
+        state = per_run
+        if old is not None:
+            state = state.join(old, "run_id", "left")
+        else:
+            state = (state.withColumn("_old_done", F.lit(None).cast("long"))
+                     .withColumn("base", F.lit(None).cast("long")))
+        # The next resume starts at the open episode, or after the last step when none is open.
+        state = state.select(
+            "run_id", "t_last",
+            F.coalesce("_open_from", F.col("_max_t") + F.lit(1)).alias("t_from"),
+            (F.coalesce("_old_done", F.lit(0)) + F.col("_new_done")).alias("done_count"),
+            F.coalesce("base", F.lit(batch_id).cast("long")).alias("base"))
+        if resume is not None:
+            # Resumed runs with no step left to fold keep their state unchanged.
+            idle = resume.join(per_run.select("run_id"), "run_id", "left_anti").select(
+                "run_id", "t_last", "t_from", "done_count", "base")
+            state = state.unionByName(idle)
+        state.write.mode("append").parquet(f"{store}/epstate/batch_id={batch_id}")
+    finally:
+        ep.unpersist()
 
 
 def _saved_states(spark: SparkSession, store: str, batch_id: int) -> DataFrame | None:
@@ -124,12 +192,10 @@ def make_batch_handler(store: str, views: tuple[str, ...] = ()):
         touched.write.mode("append").parquet(f"{store}/touched/batch_id={batch_id}")
         stored = spark.read.parquet(f"{store}/versions")
         runs = stored.join(touched, "run_id", "left_semi")
+        batch_winners = spark.read.parquet(f"{store}/versions/batch_id={batch_id}")
         if "episodes" in views:
-            clean = step_log.clean_steps_from(current_winners(runs))
-            (_episode_view(clean).write.mode("append")
-             .parquet(f"{store}/episodes/batch_id={batch_id}"))
+            _refresh_episodes(spark, store, batch_id, batch_winners, runs)
         if "qtables" in views:
-            batch_winners = spark.read.parquet(f"{store}/versions/batch_id={batch_id}")
             _refresh_qtables(spark, store, batch_id, batch_winners, runs)
     return handle
 
@@ -154,7 +220,16 @@ def run_step_stream(spark: SparkSession, source_dir: str, store: str, checkpoint
 
 
 def finished_episodes(spark: SparkSession, store: str) -> DataFrame:
-    return latest_view(spark, store, "episodes")
+    """Each run's finished episodes: everything written since its last refold."""
+    touched = (spark.read.parquet(f"{store}/touched").groupBy("run_id")
+               .agg(F.max("batch_id").alias("batch_id")))
+    state = (spark.read.parquet(f"{store}/epstate")
+             .join(touched, ["run_id", "batch_id"], "left_semi")
+             .select("run_id", "base").dropDuplicates(["run_id"]))
+    eps = spark.read.parquet(f"{store}/episodes").dropDuplicates()
+    return (eps.join(state, "run_id")
+            .filter(F.col("batch_id") >= F.col("base"))
+            .select(*EPISODE_COLUMNS))
 
 
 def qtables(spark: SparkSession, store: str) -> DataFrame:
