@@ -18,10 +18,13 @@ changes nothing), and a run's view is the one written by the newest batch
 that touched the run.  Stream progress lives in the checkpoint folder, so
 a stopped job resumes where it left off.
 
-Q-tables keep per-run state (``qstate/batch_id=N``: the table before the
-run's last known step, and that pending step).  When a batch only adds
-steps after a run's pending step, the run resumes from its state and folds
-just the new steps; otherwise it is refolded from its first step.
+Both views keep per-run state.  Q-tables (``qstate/batch_id=N``) keep the
+table before the run's last known step and that pending step; episodes
+(``epstate/batch_id=N``) keep the last clean step, where the open episode
+starts, the count of finished episodes and the batch of the last refold.
+When a batch only adds steps after a run's state, the run resumes: only its
+recent steps are de-duplicated and folded, and new finished episodes are
+appended.  Otherwise the run is refolded from its first step.
 """
 
 from __future__ import annotations
