@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel
 
 from keelson.plans import flowers, survival
@@ -60,3 +61,13 @@ def test_flower_job_and_literal_scoring(spark, data_root):
     got = {r["sample"]: r["prediction"] for r in
            flowers.score_literal_flowers(spark, big).collect()}
     assert got == {0: 0, 1: 2}
+
+
+def test_digit_training_curve_law(spark, mid_dir):
+    from keelson.plans import digits
+    curve = sorted(digits.digit_training_curve(spark, mid_dir).collect(), key=lambda r: r["step"])
+    assert [r["step"] for r in curve] == list(range(0, 1000, 100))
+    assert all(r["batch_rows"] == 100 for r in curve)
+    # From zero weights every score ties, so the first batch is all predicted class 0.
+    assert curve[0]["batch_accuracy"] <= 0.3
+    assert np.mean([r["batch_accuracy"] for r in curve[-5:]]) >= 0.85
