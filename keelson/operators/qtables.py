@@ -22,7 +22,11 @@ LAKE_ACTIONS = 4
 
 def q_vectors(action_values: DataFrame, n_states: int = LAKE_STATES,
               n_actions: int = LAKE_ACTIONS) -> DataFrame:
-    """(policy_id, state, q) for every policy and every state; absent cells are 0."""
+    """(policy_id, state, q) for every policy and every state; absent cells are 0.
+
+    Rows repeating a (policy, state, action) cell are copies, so one is kept.
+    """
+    action_values = action_values.dropDuplicates(["policy_id", "state", "action"])
     cells = action_values.groupBy("policy_id", "state").agg(
         F.map_from_entries(F.collect_list(F.struct("action", "q"))).alias("_m"))
     grid = (action_values.select("policy_id").distinct()

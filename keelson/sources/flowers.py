@@ -52,7 +52,11 @@ def _checked(lines: DataFrame) -> DataFrame:
 
 
 def parse_flowers(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid examples, quarantined lines) from a line table."""
+    """(valid examples, quarantined lines) from a line table.
+
+    Rows repeating a (file_id, line_no) are copies, so one is kept.
+    """
+    lines = lines.dropDuplicates(["file_id", "line_no"])
     checked = _checked(lines)
     headers = _headers(lines)
     valid = checked.filter(F.col("reason").isNull()).join(headers, "file_id", "left")
