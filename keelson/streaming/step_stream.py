@@ -4,7 +4,9 @@ A file stream of step-log records (Parquet, in arrival order) feeds
 ``foreachBatch``.  Each micro-batch:
 
 1. reduces its records to the latest version per (run_id, t), with the
-   validation reason, and appends them to ``versions/batch_id=N``.  Nothing
+   validation reason, and appends them to ``versions/batch_id=N``,
+   partitioned by a hash bucket of run_id so that later batches read only
+   the buckets of the runs they touch.  Nothing
    is ever overwritten or deleted: a batch replayed after a failure appends
    the same rows again, and every reader drops such exact copies;
 2. for the runs the batch touched, recomputes the derived per-run views
@@ -38,6 +40,13 @@ from keelson.session import path_exists
 from keelson.sources.versions import latest_version
 
 VIEWS = ("episodes", "qtables")
+# Stored versions are partitioned into this many buckets of runs.
+RUN_BUCKETS = 256
+
+
+def run_bucket():
+    """The storage bucket of a run: a hash of run_id, stable across batches."""
+    return F.pmod(F.xxhash64("run_id"), F.lit(RUN_BUCKETS)).cast("int")
 
 
 def current_winners(versions: DataFrame) -> DataFrame:
@@ -186,15 +195,21 @@ def make_batch_handler(store: str, views: tuple[str, ...] = ()):
     """The ``foreachBatch`` function that upserts a micro-batch and refreshes views."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        winners = step_log.winning_records(batch)
-        winners.write.mode("append").parquet(f"{store}/versions/batch_id={batch_id}")
+        winners = step_log.winning_records(batch).withColumn("run_bucket", run_bucket())
+        (winners.write.mode("append").partitionBy("run_bucket")
+         .parquet(f"{store}/versions/batch_id={batch_id}"))
         if not views:
             return
         touched = spark.read.parquet(f"{store}/versions/batch_id={batch_id}").select(
-            "run_id").distinct()
-        touched.write.mode("append").parquet(f"{store}/touched/batch_id={batch_id}")
-        stored = spark.read.parquet(f"{store}/versions")
-        runs = stored.join(touched, "run_id", "left_semi")
+            "run_id", "run_bucket").distinct()
+        touched.select("run_id").write.mode("append").parquet(
+            f"{store}/touched/batch_id={batch_id}")
+        # At most RUN_BUCKETS ids: filtering the partition column on them prunes the
+        # scan of stored versions to the touched buckets.
+        buckets = [r[0] for r in touched.select("run_bucket").distinct().collect()]
+        stored = (spark.read.parquet(f"{store}/versions")
+                  .filter(F.col("run_bucket").isin(buckets)))
+        runs = stored.join(touched, ["run_bucket", "run_id"], "left_semi")
         batch_winners = spark.read.parquet(f"{store}/versions/batch_id={batch_id}")
         if "episodes" in views:
             _refresh_episodes(spark, store, batch_id, batch_winners, runs)
