@@ -92,4 +92,4 @@ def tokenizer_file() -> str:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts of every document, with digests of its ids and of the decoded text."""
-    return bpe.token_digests(_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer_file())
+    return bpe.token_digests(_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer_file()).drop("text")
