@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelson.session import materialize
+from keelson.llm.storage import stored
 
 
 def _least_neighbour(edges: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def components(edges: DataFrame) -> DataFrame:
     edges = edges.filter("node <> other").select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")).distinct()
     before = None
     while True:
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = stored(_small_star(_large_star(edges)))
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "other") % (1 << 40))).first()
         if now == before:
             return edges.withColumnRenamed("other", "component")

@@ -34,8 +34,8 @@ from pyspark.sql import functions as F
 
 from keelson.llm.graph import components
 from keelson.llm.repeats import batch
+from keelson.llm.storage import stored
 from keelson.llm.text import LOWER, SPACED, U64, Hashes, find_words, mix, pieces, word_hashes
-from keelson.session import materialize
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
@@ -196,20 +196,20 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     links, and the document with that id is the one to keep.
     """
     named = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
-    sketches = materialize(named.mapInArrow(_sketch, "node long, n_shingles long, set_a long, set_b long, bands array<long>"))
+    sketches = stored(named.mapInArrow(_sketch, "node long, n_shingles long, set_a long, set_b long, bands array<long>"))
     linkable = sketches.filter("node is not null and n_shingles > 0")
     sets = linkable.groupBy("set_a", "set_b").agg(F.min("node").alias("first"), F.first("bands").alias("bands"))
     copies = linkable.join(sets.drop("bands"), ["set_a", "set_b"]).filter("node <> first").select("node", F.col("first").alias("other"))
     buckets = sets.select(F.col("first").alias("node"), F.explode("bands").alias("bucket"))
     centres = buckets.groupBy("bucket").agg(F.min("node").alias("centre"), F.max("node").alias("last")).filter("centre < last").drop("last")
-    shared = materialize(buckets.join(centres, "bucket"))
-    texts = materialize(named.join(shared.select("node").distinct(), "node").dropDuplicates(["node", "text"]))
+    shared = stored(buckets.join(centres, "bucket"))
+    texts = stored(named.join(shared.select("node").distinct(), "node").dropDuplicates(["node", "text"]))
     stars = _confirmed(shared.filter("node <> centre").select("node", F.col("centre").alias("other")).distinct(), texts)
     groups = components(stars.union(copies))
 
-    second = materialize(_confirmed(_second_stars(materialize(_mixed_buckets(shared, groups))), texts))
+    second = stored(_confirmed(_second_stars(stored(_mixed_buckets(shared, groups))), texts))
     groups = components(groups.withColumnRenamed("component", "other").union(second))
-    rest = materialize(_links_between_groups(_mixed_buckets(shared, groups), texts))
+    rest = stored(_links_between_groups(_mixed_buckets(shared, groups), texts))
     if not rest.isEmpty():
         groups = components(groups.withColumnRenamed("component", "other").union(rest))
     return (sketches.select("node", "n_shingles").join(groups, "node", "left")

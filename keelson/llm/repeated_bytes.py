@@ -24,12 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelson.llm.repeats import TEXT_KEY, batch, column, expand, keyed, repeated, with_text
+from keelson.llm.storage import stored
 from keelson.llm.suffix_array import common_prefixes, suffix_array
 from keelson.llm.text import BYTE_VALUES, Hashes, anchors, covered, pieces
-from keelson.session import materialize
 
 SPAN = 200
-GRAM = 64
+GRAM = 32
 REACH = SPAN - GRAM + 1
 # Grams with more occurrences are divided among tasks by their offset in the string.
 CROWD = 20_000
@@ -147,7 +147,7 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     documents = keyed(docs)
     found = documents.mapInArrow(_find_grams, "gram long, text_a long, text_b long, place int, first int, last int")
     grams = repeated(found, F.xxhash64(*TEXT_KEY, "place")).withColumn("step", F.expr(f"cast(greatest(1, least({REACH}, {REACH * CROWD} div many)) as int)"))
-    texts = materialize(with_text(documents, grams, "gram", "place", "first", "last", "step", "many"))
+    texts = stored(with_text(documents, grams, "gram", "place", "first", "last", "step", "many"))
     meetings = _fragments(texts).repartition("meeting").sortWithinPartitions("meeting")
     spans = (meetings.mapInArrow(_judge_blocks, "text_a long, text_b long, start int, stop int")
              .groupBy(*TEXT_KEY).agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
@@ -157,11 +157,12 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     changed = cut.join(copied, TEXT_KEY, "full")
     own = F.coalesce("text", F.lit(""))
     size = F.octet_length(own).cast("long")
-    whole = docs.withColumns({"n_bytes": size, "text_a": F.xxhash64(own), "text_b": F.xxhash64(F.lit("second"), own)})
+    # The digest is taken before the join, which then moves texts only if they are asked for.
+    whole = docs.withColumns({"n_bytes": size, "own_sha256": F.sha2(own, 256), "text_a": F.xxhash64(own), "text_b": F.xxhash64(F.lit("second"), own)})
     copy = F.col("copied").isNotNull()
     return (whole.join(changed, TEXT_KEY, "left")
             .withColumns({"n_removed": F.when(copy, F.col("n_bytes")).otherwise(F.coalesce("n_removed", F.lit(0))),
                           "n_spans": F.when(copy, 1).otherwise(F.coalesce("n_spans", F.lit(0))).cast("long"),
-                          "kept_sha256": F.when(copy, F.sha2(F.lit(""), 256)).otherwise(F.coalesce("kept_sha256", F.sha2(own, 256))),
+                          "kept_sha256": F.when(copy, F.sha2(F.lit(""), 256)).otherwise(F.coalesce("kept_sha256", "own_sha256")),
                           "kept_text": F.when(copy, "").otherwise(F.coalesce("kept_text", "text"))})
-            .drop("text_a", "text_b", "copied"))
+            .drop("text_a", "text_b", "own_sha256", "copied"))

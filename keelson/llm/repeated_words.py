@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelson.llm.repeats import TEXT_KEY, batch, column, expand, keyed, repeated, with_text
+from keelson.llm.storage import stored
 from keelson.llm.text import SPACED, Hashes, Piece, Words, anchors, covered, find_words, pieces, word_hashes
-from keelson.session import materialize
 
 WINDOW = 50
 LENGTHS = (12, 25)
@@ -107,11 +107,11 @@ def remove_repeated_words(docs: DataFrame) -> DataFrame:
         fields = "gram long, text_a long, text_b long, first int, last int"
         rows = repeated(texts.mapInArrow(_find_grams(length), fields), F.col("text_a"))
         if texts is documents:
-            texts = materialize(with_text(documents, rows, "first", "last"))
+            texts = stored(with_text(documents, rows, "first", "last"))
         else:
             found = rows.groupBy(*TEXT_KEY).agg(F.collect_list(F.struct("first", "last")).alias("found"))
             texts = texts.drop("found").join(found, TEXT_KEY)
-    windows = materialize(texts.mapInArrow(_whole_windows, "window_a long, window_b long, text_a long, text_b long, least_id long, start int"))
+    windows = stored(texts.mapInArrow(_whole_windows, "window_a long, window_b long, text_a long, text_b long, least_id long, start int"))
     origin = windows.groupBy("window_a", "window_b").agg(F.min("least_id").alias("origin"), F.max("least_id").alias("latest")).filter("origin < latest")
     later = windows.join(origin.drop("latest"), ["window_a", "window_b"]).filter("origin < least_id")
     starts = later.groupBy(*TEXT_KEY).agg(F.collect_list("start").alias("starts"))

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.session import materialize
+from keelson.llm.storage import stored
 
 ARCHIVE_BYTES = 16 << 20
 # Shorter pages are stored in full every time.
@@ -149,7 +149,7 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def merge_runs(captures: DataFrame) -> DataFrame:
     """All captures in the order of URL key, capture time and page id, over all partitions."""
-    captures = materialize(captures)
+    captures = stored(captures)
     ranges = captures.count() // RANGE_ROWS + 1
     return (captures.repartitionByRange(ranges, "url_key", "captured_at", "page_id").sortWithinPartitions("archive", "url_key", "captured_at", "page_id")
             .mapInArrow(_merge, CAPTURE))
