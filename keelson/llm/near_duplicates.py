@@ -198,10 +198,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     named = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
     sketches = stored(named.mapInArrow(_sketch, "node long, n_shingles long, set_a long, set_b long, bands array<long>"))
     linkable = sketches.filter("node is not null and n_shingles > 0")
-    sets = linkable.groupBy("set_a", "set_b").agg(F.min("node").alias("first"), F.first("bands").alias("bands"))
+    sets = stored(linkable.groupBy("set_a", "set_b").agg(F.min("node").alias("first"), F.first("bands").alias("bands")))
     copies = linkable.join(sets.drop("bands"), ["set_a", "set_b"]).filter("node <> first").select("node", F.col("first").alias("other"))
     buckets = sets.select(F.col("first").alias("node"), F.explode("bands").alias("bucket"))
-    centres = buckets.groupBy("bucket").agg(F.min("node").alias("centre"), F.max("node").alias("last")).filter("centre < last").drop("last")
+    centres = stored(buckets.groupBy("bucket").agg(F.min("node").alias("centre"), F.max("node").alias("last")).filter("centre < last").drop("last"))
     shared = stored(buckets.join(centres, "bucket"))
     texts = stored(named.join(shared.select("node").distinct(), "node").dropDuplicates(["node", "text"]))
     stars = _confirmed(shared.filter("node <> centre").select("node", F.col("centre").alias("other")).distinct(), texts)

@@ -33,7 +33,7 @@ GRAM = 32
 REACH = SPAN - GRAM + 1
 # Grams with more occurrences are divided among tasks by their offset in the string.
 CROWD = 20_000
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 
 def _find_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -112,8 +112,8 @@ def remove_repeated_words(docs: DataFrame) -> DataFrame:
             found = rows.groupBy(*TEXT_KEY).agg(F.collect_list(F.struct("first", "last")).alias("found"))
             texts = texts.drop("found").join(found, TEXT_KEY)
     windows = stored(texts.mapInArrow(_whole_windows, "window_a long, window_b long, text_a long, text_b long, least_id long, start int"))
-    origin = windows.groupBy("window_a", "window_b").agg(F.min("least_id").alias("origin"), F.max("least_id").alias("latest")).filter("origin < latest")
-    later = windows.join(origin.drop("latest"), ["window_a", "window_b"]).filter("origin < least_id")
+    origin = stored(windows.groupBy("window_a", "window_b").agg(F.min("least_id").alias("origin"), F.max("least_id").alias("latest")).filter("origin < latest").drop("latest"))
+    later = windows.join(origin, ["window_a", "window_b"]).filter("origin < least_id")
     starts = later.groupBy(*TEXT_KEY).agg(F.collect_list("start").alias("starts"))
     cut = (texts.select(*TEXT_KEY, "text").join(starts, TEXT_KEY)
            .mapInArrow(_cut, "text_a long, text_b long, n_removed long, cut_sha256 string, cut_text string"))

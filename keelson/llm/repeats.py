@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keelson.llm.storage import stored
+
 TEXT_KEY = ["text_a", "text_b"]
 # Documents without an id count as younger than all others.
 NO_ID = (1 << 63) - 1
@@ -26,10 +28,11 @@ def keyed(docs: DataFrame) -> DataFrame:
 def repeated(found: DataFrame, occurrence: Column) -> DataFrame:
     """Rows of ``found`` whose gram has at least two different occurrences.
 
-    Adds ``many``, the number of rows with that gram.
+    Adds ``many``, the number of rows with that gram.  The grams are stored
+    first: a join of two plain tables can split a gram with very many rows.
     """
-    grams = (found.groupBy("gram").agg(F.min(occurrence).alias("low"), F.max(occurrence).alias("high"),
-                                       F.count("*").alias("many")).filter("low <> high").select("gram", "many"))
+    grams = stored(found.groupBy("gram").agg(F.min(occurrence).alias("low"), F.max(occurrence).alias("high"),
+                                             F.count("*").alias("many")).filter("low <> high").select("gram", "many"))
     return found.join(grams, "gram")
 
 
