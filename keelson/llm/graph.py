@@ -32,7 +32,7 @@ def components(edges: DataFrame) -> DataFrame:
     the smallest of their component do not appear.  Each round shortens all
     paths; the graph is done when every node points at its smallest one.
     """
-    edges = edges.filter("node <> other").select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")).distinct()
+    edges = stored(edges.filter("node <> other").select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")).distinct())
     before = None
     while True:
         edges = stored(_small_star(_large_star(edges)))
