@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ from keelson.llm.text import LOWER, PLAIN, find_words, pieces, word_hashes
 
 WINDOW = 10
 BLOCK_BYTES = 32 << 20
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
 HITS = "struct<n_words: long, hits: array<struct<word: int, start: int, stop: int>>, items: array<long>>"
 
 
@@ -125,17 +126,16 @@ def _search(windows: Windows) -> Callable[[pa.Array], pa.Array]:
 
 def _cut(texts: pa.Array, hits: pa.Array) -> pa.Array:
     """Texts without the stretches of neighbouring marked words."""
+    marked = pc.fill_null(pc.greater(pc.list_value_length(hits), 0), False)
     result = []
-    for text, marks in zip(texts.to_pylist(), hits.to_pylist()):
-        if text is not None and marks:
-            data, kept, end, before = text.encode(), [], 0, -2
-            for mark in sorted(marks, key=lambda mark: mark["word"]):
-                if mark["word"] > before + 1:
-                    kept.append(data[end:mark["start"]])
-                end, before = mark["stop"], mark["word"]
-            text = b"".join([*kept, data[end:]]).decode()
-        result.append(text)
-    return pa.array(result, pa.string())
+    for text, marks in zip(texts.filter(marked).to_pylist(), hits.filter(marked).to_pylist()):
+        data, kept, end, before = text.encode(), [], 0, -2
+        for mark in sorted(marks, key=lambda mark: mark["word"]):
+            if mark["word"] > before + 1:
+                kept.append(data[end:mark["start"]])
+            end, before = mark["stop"], mark["word"]
+        result.append(b"".join([*kept, data[end:]]).decode())
+    return pc.replace_with_mask(texts, marked, pa.array(result, texts.type))
 
 
 def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
