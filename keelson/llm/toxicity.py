@@ -9,7 +9,7 @@ Subwords are numbered by a hash.  Only those whose share of documents differs
 most between the labels get a vector; the rest count in the average as zeros.
 
 Defined results: a null or empty text gets the score of a text without any
-telling subword, and so does every text if there is nothing to learn from.
+telling subword.  With nothing to learn from, no text is toxic: all score 0.
 """
 
 from __future__ import annotations
@@ -143,7 +143,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     examples = texts.mapInArrow(_telling_counts(place), "label int, subwords array<long>, shares array<double>").collect()
     texts.unpersist()
     if not place or len(sizes) < 2:
-        return ToxicityModel({}, np.zeros((1, WIDTH)), np.zeros((WIDTH, 2)), np.log(np.array([sizes.get(0, 0) + 1.0, sizes.get(1, 0) + 0.1])))
+        return ToxicityModel({}, np.zeros((1, WIDTH)), np.zeros((WIDTH, 2)), np.array([0.0, -500.0]))
     return _trained(place, examples)
 
 
