@@ -269,7 +269,10 @@ def state_action_visit_counts(transitions: DataFrame, env: str = "lake") -> Data
 def late_arrival_report(raw_steps: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     """Per UTC day of step time: delivered records, late ones, worst delay."""
     delay = (F.unix_micros("ingested_at") - F.unix_micros("logged_at")) / F.lit(1e6)
-    return (raw_steps.select(F.to_date("logged_at").alias("day"), delay.alias("_d"))
+    # Whole days since 1970 in UTC, whatever the session's time zone.
+    micros = F.unix_micros("logged_at")
+    day = F.date_from_unix_date(F.floor((micros - F.pmod(micros, F.lit(86_400_000_000))) / F.lit(86_400_000_000)).cast("int"))
+    return (raw_steps.select(day.alias("day"), delay.alias("_d"))
             .groupBy("day").agg(
                 F.count(F.lit(1)).alias("records"),
                 F.count(F.when(F.col("_d") > late_after_seconds, 1)).alias("late_records"),

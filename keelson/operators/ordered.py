@@ -85,8 +85,11 @@ def linear_recurrence(df: DataFrame, keys: list[str], pos: str, value: str, fact
            .withColumn(off, (F.col(pos) - F.col(chunk) * F.lit(c)).cast("double")))
     w = Window.partitionBy(*keys, chunk).orderBy(pos)
     if reverse:
+        # Running totals from the chunk's end: a frame that ends at the current row
+        # grows by one value per row, one that starts there is summed anew each time.
+        back = Window.partitionBy(*keys, chunk).orderBy(F.desc(pos))
         inner = F.sum(F.col(value) * F.pow(f, F.col(off))).over(
-            w.rowsBetween(0, Window.unboundedFollowing)) / F.pow(f, F.col(off))
+            back.rowsBetween(Window.unboundedPreceding, 0)) / F.pow(f, F.col(off))
         head = F.sum(F.col(value) * F.pow(f, F.col(off)))
     else:
         top = F.lit(float(c - 1))

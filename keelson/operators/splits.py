@@ -24,8 +24,8 @@ ROWS_PER_BUCKET = 50_000
 
 
 def buckets_for(rows: int) -> int:
-    """Bucket count for a global rank over ``rows`` rows (1 to DEFAULT_BUCKETS)."""
-    return max(1, min(DEFAULT_BUCKETS, rows // ROWS_PER_BUCKET + 1))
+    """Bucket count for a global rank over ``rows`` rows; buckets keep their size as rows grow."""
+    return rows // ROWS_PER_BUCKET + 1
 
 
 def global_rank(df: DataFrame, order: list[Column], bucket: Column,

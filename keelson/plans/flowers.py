@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from keelson.functions import dense_net as dn
 from keelson.operators import metrics
-from keelson.operators.training import averaged_fit, predict_classes
+from keelson.operators.training import averaged_fit, predict_classes, partitions_for
 from keelson.plans.survival import _report
 from keelson.session import work_dir
 from keelson.sources import flowers, params
@@ -27,7 +27,7 @@ def _train(spark: SparkSession, data_dir: str, job: str, seed: int = 1234):
     train = ex.filter(F.col("split") == "training").select(
         F.col("features").cast("array<double>").alias("features"), "label")
     init = dn.init_layers(SIZES, seed, bias=True, scale="xavier")
-    partitions = max(1, min(spark.sparkContext.defaultParallelism, int(train.count() // 256)))
+    partitions = partitions_for(train.count())
     ps, history = averaged_fit(train, "features", "label", init, "relu", rounds=25,
                                local_epochs=8, batch=20, lr=0.01, seed=seed,
                                partitions=partitions)

@@ -2,7 +2,7 @@
 
 FLOWER_COUNTED_SCAN = """
 WITH l AS (
-  SELECT file_id, file_name, line_no, regexp_replace(line, '\\r$', '') AS txt FROM flower_lines),
+  SELECT file_id, file_name, line_no, regexp_replace(line, '\\r\\z', '') AS txt FROM flower_lines),
 h AS (SELECT file_id, string_split(txt, ',') AS hf FROM l WHERE line_no = 0),
 b AS (SELECT *, string_split(txt, ',') AS f FROM l WHERE line_no > 0)
 SELECT b.file_id, b.line_no,

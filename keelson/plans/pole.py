@@ -132,22 +132,10 @@ def _dqn_grads(pdf: pd.DataFrame, nets: dict, gamma: float) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["policy_id", "rows", "loss", "vec"])
 
 
-def pole_double_dqn_job(spark: SparkSession, data_dir: str, rounds: int = 10,
-                        batch: int = 32, lr: float = 0.0005, tau: float = 0.001,
-                        gamma: float = 0.99, buffer: int = 10_000, seed: int = 7
-                        ) -> DataFrame:
-    """Double DQN per pole policy from its newest checkpoint; returns the new checkpoints."""
-    out = work_dir(spark, "pole_double_dqn_job")
-    steps = step_log.ingest_step_log(spark, data_dir, f"{out}/ingest")
-    tr = episodes.build_transitions(steps).filter(F.col("env") == "pole")
-    raw_weights = read_table(spark, data_dir, "policy_weights")
-    latest = networks.latest_complete_weights(raw_weights)
-    policy_nets = networks.policy_networks(latest)
-    n_policies = policy_nets.limit(networks.MAX_BROADCAST_POLICIES + 1).count()
-    if n_policies > networks.MAX_BROADCAST_POLICIES:
-        raise ValueError(f"more than {networks.MAX_BROADCAST_POLICIES} policies to train at once; "
-                         "train them in groups")
-    nets_df = policy_nets.collect()
+def _train_double_dqn(tr: DataFrame, nets_df: list, rounds: int, batch: int, lr: float, tau: float,
+                      gamma: float, buffer: int, seed: int) -> tuple[list, list[float]]:
+    """New checkpoint rows of some policies, and the loss of each round."""
+    spark = tr.sparkSession
     nets = {}
     versions = {}
     for r in nets_df:
@@ -208,10 +196,29 @@ def pole_double_dqn_job(spark: SparkSession, data_dir: str, rounds: int = 10,
                                   ("target", "w1", t1), ("target", "w2", t2)):
             rows_out.append((pid, v, role, tensor, list(arr.shape),
                              [float(x) for x in arr.ravel()], now))
-    out_schema = raw_weights.schema
-    checkpoints = spark.createDataFrame(rows_out, out_schema)
-    write_table(checkpoints, f"{out}/policy_weights")
+    return rows_out, history
+
+
+def pole_double_dqn_job(spark: SparkSession, data_dir: str, rounds: int = 10,
+                        batch: int = 32, lr: float = 0.0005, tau: float = 0.001,
+                        gamma: float = 0.99, buffer: int = 10_000, seed: int = 7
+                        ) -> DataFrame:
+    """Double DQN per pole policy from its newest checkpoint; returns the new checkpoints."""
+    out = work_dir(spark, "pole_double_dqn_job")
+    steps = step_log.ingest_step_log(spark, data_dir, f"{out}/ingest")
+    tr = episodes.build_transitions(steps).filter(F.col("env") == "pole")
+    raw_weights = read_table(spark, data_dir, "policy_weights")
+    latest = networks.latest_complete_weights(raw_weights)
+    policy_nets = networks.policy_networks(latest)
+    # Networks in training pass through Spark's driver, so a bounded group of policies trains at a time.
+    groups = policy_nets.count() // networks.MAX_BROADCAST_POLICIES + 1
+    history = np.zeros(rounds)
+    for group in range(groups):
+        nets_df = policy_nets.filter(F.pmod(F.xxhash64("policy_id"), F.lit(groups)) == group).collect()
+        rows_out, losses = _train_double_dqn(tr, nets_df, rounds, batch, lr, tau, gamma, buffer, seed)
+        write_table(spark.createDataFrame(rows_out, raw_weights.schema), f"{out}/policy_weights", mode="append")
+        history += losses
     _report(spark, out, "pole_double_dqn_job",
-            {"first_loss": history[0] if history else None,
-             "last_loss": history[-1] if history else None})
+            {"first_loss": float(history[0]) if rounds else None,
+             "last_loss": float(history[-1]) if rounds else None})
     return spark.read.parquet(f"{out}/policy_weights").drop("saved_at")

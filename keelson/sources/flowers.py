@@ -16,13 +16,13 @@ from keelson.sources.tables import read_table, write_table
 WIDTH = 4
 N_CLASSES = 3
 # A decimal number with an optional leading minus.
-NUMBER = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-CLASS_INDEX = r"^[0-2]$"
+NUMBER = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+CLASS_INDEX = r"^[0-2]\z"
 
 
 def _stripped() -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(F.col("line"), "\r$", "")
+    return F.regexp_replace(F.col("line"), r"\r\z", "")
 
 
 def _headers(lines: DataFrame) -> DataFrame:

@@ -97,6 +97,11 @@ def passenger_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return invalid_passengers(_checked(spark, data_dir))
 
 
+# The table that ``ingest_passengers`` writes; named, since an empty one holds no file to read it from.
+STORED_COLUMNS = ("passenger_id long, survived int, pclass int, name string, sex string, age string, sibsp int, parch int, "
+                  "fare string, embarked string, updated_at timestamp, reason string, source string, quarantined boolean")
+
+
 def ingest_passengers(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write the checked current passengers once; return the valid ones.
 
@@ -108,13 +113,13 @@ def ingest_passengers(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
     path = f"{out_dir}/passengers"
     checked = _checked(spark, data_dir).withColumn("quarantined", F.col("reason").isNotNull())
     write_table(checked, path, partition_by=["quarantined"])
-    return valid_passengers(spark.read.parquet(path).filter(~F.col("quarantined")))
+    return valid_passengers(spark.read.schema(STORED_COLUMNS).parquet(path).filter(~F.col("quarantined")))
 
 
 def quarantined_passengers(spark: SparkSession, out_dir: str) -> DataFrame:
     """The quarantine written by ``ingest_passengers``."""
     return invalid_passengers(
-        spark.read.parquet(f"{out_dir}/passengers").filter(F.col("quarantined")))
+        spark.read.schema(STORED_COLUMNS).parquet(f"{out_dir}/passengers").filter(F.col("quarantined")))
 
 
 def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:

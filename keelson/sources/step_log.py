@@ -38,6 +38,11 @@ STEP_LOG_SCHEMA = T.StructType([
 CLEAN_COLUMNS = ["step_id", "run_id", "env", "policy_id", "t", "state", "obs", "action",
                  "action_prob", "reward", "done", "logged_at", "ingested_at"]
 
+# The table that ``ingest_step_log`` writes; named, since an empty one holds no file to read it from.
+STORED_COLUMNS = ("run_id long, t long, step_id long, env string, policy_id long, state int, obs array<double>, action int, "
+                  "action_prob double, reward double, done boolean, logged_at timestamp, ingested_at timestamp, reason string, "
+                  "quarantined boolean")
+
 # Number of actions of each environment: lake 0–3, pole 0–1.
 N_ACTIONS = {"lake": 4, "pole": 2}
 # Lake states are 0–15; pole observations have 4 values.
@@ -118,11 +123,11 @@ def ingest_step_log(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
 
 def clean_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The clean step table written by ``ingest_step_log``."""
-    return (spark.read.parquet(f"{out_dir}/steps").filter(~F.col("quarantined"))
+    return (spark.read.schema(STORED_COLUMNS).parquet(f"{out_dir}/steps").filter(~F.col("quarantined"))
             .select(*CLEAN_COLUMNS))
 
 
 def quarantine_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The quarantined step records written by ``ingest_step_log``."""
     return rejected_steps_from(
-        spark.read.parquet(f"{out_dir}/steps").filter(F.col("quarantined")))
+        spark.read.schema(STORED_COLUMNS).parquet(f"{out_dir}/steps").filter(F.col("quarantined")))

@@ -58,8 +58,8 @@ def test_class_means(spark):
 def test_flower_parsing(spark):
     # Made-up counted-file lines: a header with a wrong count, carriage returns,
     # a blank line, a bad number and a line with five measurements.
-    lines = ["4,4,alba,ciliata,glauca\r", "5.1,3.5,1.4,0.2,0\r", "\r", "5.l,3.0,1.0,0.1,1\r",
-             "6.0,2.2,5.0,1.5,2\r", "1,2,3,4,5,1\r", "-1.5,2,3.25,4,1\r"]
+    lines = ["4,4,alba,ciliata,glauca\r", "7.25,0.5,9.75,8.0,0\r", "\r", "9.l,8.5,0.25,7.5,1\r",
+             "0.5,9.5,0.75,8.25,2\r", "1,2,3,4,5,1\r", "-1.5,2,3.25,4,1\r"]
     rows = [(1, "x_test_1.csv", i, line) for i, line in enumerate(lines)]
     df = spark.createDataFrame(rows, "file_id long, file_name string, line_no int, line string")
     ex, quarantine = flowers.parse_flowers(df)

@@ -17,19 +17,19 @@ CLEAN = ("passenger_id long, source string, survived int, pclass int, name strin
 
 
 def test_feature_examples(spark):
-    rows = [(1, "test", None, 3, "A", "male", 34.5, 0, 0, 7.8292, "Q"),
+    rows = [(1, "test", None, 3, "A", "male", 71.25, 0, 0, 310.5, "Q"),
             (2, "test", None, 1, "B", "female", None, 1, 2, 0.0, None),
-            (3, "test", None, 2, "C", None, 60.0, 0, 0, None, "X"),
-            (4, "test", None, 3, "D", " male", 41.5, 0, 0, 9.1234, "s")]
+            (3, "test", None, 2, "C", None, 13.0, 0, 0, None, "X"),
+            (4, "test", None, 3, "D", " male", 88.5, 0, 0, 402.75, "s")]
     df = spark.createDataFrame(rows, CLEAN)
     got = {r["passenger_id"]: r["features"] for r in features.features_one_hot(df).collect()}
-    assert got[1] == [0, 0, 1, 1, 34.5, 1, 0, 0, 7.8292, 1, 1, 0, 0, 1]
+    assert got[1] == [0, 0, 1, 1, 71.25, 1, 0, 0, 310.5, 1, 1, 0, 0, 1]
     assert got[2] == [1, 0, 0, 0, 0, 0, 1, 2, 0, 1, 0, 0, 0, 0]
-    assert got[3] == [0, 1, 0, 0, 60, 1, 0, 0, 0, 0, 1, 0, 0, 0]
-    assert got[4] == [0, 0, 1, 0, 41.5, 1, 0, 0, 9.1234, 1, 1, 0, 0, 0]
+    assert got[3] == [0, 1, 0, 0, 13, 1, 0, 0, 0, 0, 1, 0, 0, 0]
+    assert got[4] == [0, 0, 1, 0, 88.5, 1, 0, 0, 402.75, 1, 1, 0, 0, 0]
     ordinal = {r["passenger_id"]: r["features"]
                for r in features.features_ordinal(df).collect()}
-    assert ordinal[1] == [2, 1, 34.5, 1, 0, 0, 7.8292, 1, 1, 0, 0, 1]
+    assert ordinal[1] == [2, 1, 71.25, 1, 0, 0, 310.5, 1, 1, 0, 0, 1]
 
 
 def test_csv_round_trip_keeps_awkward_text(spark):
