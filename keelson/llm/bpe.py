@@ -20,11 +20,14 @@ import json
 import unicodedata
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.llm.text import each
+
 WORDS_REMEMBERED = 400_000
 
 
@@ -120,7 +123,9 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def ids(texts: pa.Array) -> pa.Array:
         encoded = _encoder(definition.value).encode
-        return pa.array([list(map(int, encoded(text)[0].split())) for text in texts.to_pylist()], pa.list_(pa.int32()))
+        numbers = [np.fromstring(encoded(text)[0], dtype=np.int32, sep=" ") for text in each(texts)]
+        bounds = np.cumsum([0, *map(len, numbers)]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate([np.empty(0, np.int32), *numbers])))
     return docs.withColumn("ids", F.arrow_udf(ids, "array<int>")("text"))
 
 
@@ -130,7 +135,7 @@ def decoded(spark: SparkSession, ids: Column | str, tokenizer_file: str) -> Colu
 
     def texts(lists: pa.Array) -> pa.Array:
         decode = _encoder(definition.value).decode
-        return pa.array([None if numbers is None else decode(numbers) for numbers in lists.to_pylist()], pa.string())
+        return pa.array([None if numbers is None else decode(numbers) for numbers in each(lists)], pa.string())
     return F.arrow_udf(texts, "string")(ids)
 
 
@@ -144,7 +149,7 @@ def token_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def digests(texts: pa.Array) -> pa.Array:
         encoded, rows = _encoder(definition.value).encode, []
-        for text in texts.to_pylist():
+        for text in each(texts):
             parts = encoded(text)
             rows.append((len(parts[0]) and parts[0].count(" ") + 1, *(hashlib.sha256(part.encode()).hexdigest() for part in parts)))
         counts, ids, strings = zip(*rows) if rows else ((), (), ())

@@ -23,6 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelson.llm.text import each
 from keelson.llm.word_scores import labelled_texts
 
 # Labelled documents to learn from, and the longest text among them in bytes.
@@ -101,5 +102,5 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array([shared.value.score(text) for text in texts.to_pylist()], pa.float64())
+        return pa.array([shared.value.score(text) for text in each(texts)], pa.float64())
     return docs.withColumn("score", F.arrow_udf(score, "double")("text"))

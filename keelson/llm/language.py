@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keelson.llm.text import each
 from keelson.llm.word_scores import WordVectors, find_letters, sampled
 
 # Labelled documents that are counted, and words kept of each language.
@@ -97,7 +98,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(texts: pa.Array) -> pa.Array:
-        found = [shared.value.predict(text) for text in texts.to_pylist()]
+        found = [shared.value.predict(text) for text in each(texts)]
         return pa.StructArray.from_arrays([pa.array([name for name, _ in found], pa.string()), pa.array([score for _, score in found], pa.float64())],
                                           ["lang_pred", "score"])
     kept = [name for name in docs.columns if name not in ("lang_pred", "score")]

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from keelson.llm.repeats import TEXT_KEY, batch, column, expand, keyed, repeated, with_text
 from keelson.llm.storage import stored
-from keelson.llm.text import SPACED, Hashes, Piece, Words, anchors, covered, find_words, pieces, word_hashes
+from keelson.llm.text import SPACED, Hashes, Piece, Words, anchors, covered, each, find_words, pieces, word_hashes
 
 WINDOW = 50
 LENGTHS = (12, 25)
@@ -90,9 +90,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _all_words(texts: pa.Array) -> pa.Array:
-    split = [(text or "").encode().split() for text in texts.to_pylist()]
-    return pa.StructArray.from_arrays([pa.array([len(words) for words in split], pa.int64()),
-                                       pa.array([_join_words(words)[0] for words in split], pa.string())], ["n_words", "sha256"])
+    rows = [(len(words), _join_words(words)[0]) for words in ((text or "").encode().split() for text in each(texts))]
+    return pa.StructArray.from_arrays([pa.array([count for count, _ in rows], pa.int64()), pa.array([digest for _, digest in rows], pa.string())],
+                                      ["n_words", "sha256"])
 
 
 def remove_repeated_words(docs: DataFrame) -> DataFrame:

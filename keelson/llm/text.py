@@ -74,6 +74,12 @@ class Hashes:
         return mix((self.sums[length:] - self.sums[:count]) * self.shifts[:count])
 
 
+def each(texts: pa.Array) -> Iterator[str | None]:
+    """The texts of a batch one after another, only a few of them as Python strings at a time."""
+    for start in range(0, len(texts), 256):
+        yield from texts.slice(start, 256).to_pylist()
+
+
 @dataclass
 class Piece:
     """Some texts of a batch: their bytes, and where each one begins."""
