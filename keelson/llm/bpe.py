@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from keelson.llm.text import each
 
-WORDS_REMEMBERED = 400_000
+WORDS_REMEMBERED = 200_000
 
 
 def _byte_letters() -> list[str]:

@@ -40,7 +40,7 @@ REJECTED_FROM = 0.3
 def subwords(word: str) -> np.ndarray:
     marked = f"<{word}>"
     grams = {marked, *(marked[start:start + length] for length in GRAMS for start in range(len(marked) - length + 1))}
-    return np.array([zlib.crc32(gram.encode()) % BUCKETS for gram in grams])
+    return np.array([zlib.crc32(gram.encode()) % BUCKETS for gram in grams], dtype=np.int32)
 
 
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,12 +48,12 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     memory: dict[str, np.ndarray] = {}
     for held in batches:
         counts = np.zeros((BUCKETS, 2), dtype=np.int32)
-        for text, label in zip(held.column("text").to_pylist(), held.column("label").to_pylist()):
+        for text, label in zip(each(held.column("text")), held.column("label").to_pylist()):
             words = set(find_letters(text.lower()))
             memory.update({word: subwords(word) for word in words if word not in memory})
             if words:
                 counts[np.unique(np.concatenate([memory[word] for word in words])), label] += 1
-            if len(memory) > 200_000:
+            if len(memory) > 50_000:
                 memory.clear()
         there = np.flatnonzero(counts.any(axis=1))
         yield pa.RecordBatch.from_pydict({"subword": there, "clean": counts[there, 0].astype(np.int64), "toxic": counts[there, 1].astype(np.int64)})
@@ -87,7 +87,7 @@ def _telling_counts(place: dict[int, int]):
         memory: dict[str, list[int]] = {}
         for held in batches:
             rows = {"label": held.column("label"), "subwords": [], "shares": []}
-            for text in held.column("text").to_pylist():
+            for text in each(held.column("text")):
                 words, found = find_letters(text.lower()), []
                 for word in words:
                     if word not in memory:
@@ -96,7 +96,7 @@ def _telling_counts(place: dict[int, int]):
                 numbers, counts = np.unique(np.array(found, dtype=np.int64), return_counts=True)
                 rows["subwords"].append(numbers.tolist())
                 rows["shares"].append((counts / max(len(words), 1)).tolist())
-                if len(memory) > 200_000:
+                if len(memory) > 50_000:
                     memory.clear()
             yield pa.RecordBatch.from_arrays([rows["label"], pa.array(rows["subwords"], pa.list_(pa.int64())), pa.array(rows["shares"], pa.list_(pa.float64()))], list(rows))
     return count

@@ -15,7 +15,7 @@ find_letters = regex.compile(r"\p{L}+").findall
 class WordVectors(dict):
     """Adds up a vector for each word; words repeat, so their vectors are remembered up to a limit."""
 
-    def __init__(self, vector: Callable[[str], np.ndarray], width: int, limit: int = 200_000):
+    def __init__(self, vector: Callable[[str], np.ndarray], width: int, limit: int = 100_000):
         super().__init__()
         self.vector, self.width, self.limit = vector, width, limit
         self.rows = np.zeros((limit, width), dtype=np.float32)
