@@ -37,10 +37,11 @@ STEPS = 400
 REJECTED_FROM = 0.3
 
 
-def subwords(word: str) -> np.ndarray:
-    marked = f"<{word}>"
-    grams = {marked, *(marked[start:start + length] for length in GRAMS for start in range(len(marked) - length + 1))}
-    return np.array([zlib.crc32(gram.encode()) % BUCKETS for gram in grams], dtype=np.int32)
+def subwords(word: str) -> list[int]:
+    """Numbers of the word itself and of its character n-grams."""
+    marked = f"<{word}>".encode("utf-32-le")  # four bytes for each character
+    return [zlib.crc32(marked) % BUCKETS, *[zlib.crc32(marked[start:start + 4 * length]) % BUCKETS
+                                            for length in GRAMS for start in range(0, len(marked) - 4 * length + 1, 4)]]
 
 
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,7 +51,7 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         counts = np.zeros((BUCKETS, 2), dtype=np.int32)
         for text, label in zip(each(held.column("text")), held.column("label").to_pylist()):
             words = set(find_letters(text.lower()))
-            memory.update({word: subwords(word) for word in words if word not in memory})
+            memory.update({word: np.array(subwords(word), dtype=np.int32) for word in words if word not in memory})
             if words:
                 counts[np.unique(np.concatenate([memory[word] for word in words])), label] += 1
             if len(memory) > 50_000:
@@ -69,9 +70,9 @@ class ToxicityModel:
     bias: np.ndarray
     memory: WordVectors | None = field(default=None, repr=False)
 
-    def word_vector(self, word: str) -> np.ndarray:
-        found = [self.place[number] for number in subwords(word).tolist() if number in self.place]
-        return self.vectors[found].sum(axis=0)
+    def word_vector(self, word: str) -> np.ndarray | None:
+        found = [self.place[number] for number in subwords(word) if number in self.place]
+        return self.vectors[found].sum(axis=0) if found else None
 
     def score(self, text: str | None) -> float:
         words = find_letters((text or "").lower())
@@ -91,7 +92,7 @@ def _telling_counts(place: dict[int, int]):
                 words, found = find_letters(text.lower()), []
                 for word in words:
                     if word not in memory:
-                        memory[word] = [place[number] for number in subwords(word).tolist() if number in place]
+                        memory[word] = [place[number] for number in subwords(word) if number in place]
                     found += memory[word]
                 numbers, counts = np.unique(np.array(found, dtype=np.int64), return_counts=True)
                 rows["subwords"].append(numbers.tolist())

@@ -13,24 +13,34 @@ find_letters = regex.compile(r"\p{L}+").findall
 
 
 class WordVectors(dict):
-    """Adds up a vector for each word; words repeat, so their vectors are remembered up to a limit."""
+    """Adds up a vector for each word; words repeat, so their vectors are remembered up to a limit.
 
-    def __init__(self, vector: Callable[[str], np.ndarray], width: int, limit: int = 100_000):
+    Words without a vector (None) share the first row, which stays zero.
+    """
+
+    def __init__(self, vector: Callable[[str], np.ndarray | None], width: int, limit: int = 300_000):
         super().__init__()
-        self.vector, self.width, self.limit = vector, width, limit
-        self.rows = np.zeros((limit, width), dtype=np.float32)
+        self.vector, self.limit = vector, limit
+        self.rows, self.used = np.zeros((1024, width), dtype=np.float32), 1
 
     def __missing__(self, word: str) -> int:
-        row = self[word] = len(self)
-        self.rows[row] = self.vector(word)
+        vector = self.vector(word)
+        if vector is None:
+            self[word] = 0
+            return 0
+        if self.used == len(self.rows):
+            self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
+        row = self[word] = self.used
+        self.rows[row] = vector
+        self.used += 1
         return row
 
     def total(self, words: list[str]) -> np.ndarray:
-        if len(self) + len(words) > len(self.rows):
+        if len(self) > self.limit:
             self.clear()
-            if len(words) > len(self.rows) or len(self.rows) > max(self.limit, len(words)):
-                self.rows = np.zeros((max(self.limit, len(words)), self.width), dtype=np.float32)
-        return self.rows[[self[word] for word in words]].sum(axis=0, dtype=np.float64)
+            self.used = 1
+        places = [self[word] for word in words]
+        return self.rows[places].sum(axis=0, dtype=np.float64)
 
 
 def sampled(rows: DataFrame, most: int) -> DataFrame:
