@@ -8,7 +8,8 @@ captures.  ``merge_runs`` deals key ranges of all runs to tasks, and each task
 merges its pieces of the runs with a loser tree.
 
 Spark's text writer makes the files: records are UTF-8 text, and what separates
-records in an archive is what the writer puts behind each one.
+records in an archive is what the writer puts behind each one.  Files are
+compressed; offsets in the index count the bytes of the unpacked archive.
 
 Defined results: null content is an empty page.  A null URL has an empty key.
 Repeated rows of a page id are stored once more each, never as their own copy.
@@ -16,6 +17,7 @@ Repeated rows of a page id are stored once more each, never as their own copy.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 from collections.abc import Iterator
@@ -25,10 +27,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm.storage import stored
+from keelson.operators.sizing import broadcast_if_small
 
 ARCHIVE_BYTES = 16 << 20
 # Shorter pages are stored in full every time.
 SHARED_FROM_BYTES = 100
+# Up to so many digests of repeated content (about 100 bytes each) are sent to all tasks; more are joined by a shuffle.
+SHARED_PAGES_SENT = 200_000
 RANGE_ROWS = 500_000
 LINE = "\r\n"
 CAPTURE = ("url_key string, captured_at string, page_id long, payload_bytes long, payload_digest string, record_type string, "
@@ -49,7 +54,7 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", " ").alias("url"), html.alias("html"),
                          url_key(F.col("url")).alias("key"), F.date_format(F.to_utc_timestamp(F.coalesce("captured_at", F.timestamp_seconds(F.lit(0))), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
                          F.octet_length(html).cast("long").alias("size"), F.sha2(html, 256).alias("digest"))
-    firsts = (pages.filter(F.col("size") >= SHARED_FROM_BYTES).groupBy("digest").agg(F.min("page_id").alias("first_id"), F.max("page_id").alias("last_id"))
+    firsts = stored(pages.filter(F.col("size") >= SHARED_FROM_BYTES).groupBy("digest").agg(F.min("page_id").alias("first_id"), F.max("page_id").alias("last_id"))
               .filter("first_id < last_id").drop("last_id"))
     again = F.coalesce(F.col("first_id") < F.col("page_id"), F.lit(False))
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{LINE}Content-Type: text/html; charset=utf-8{LINE}Content-Length: "), F.col("size").cast("string"), F.lit(LINE * 2))
@@ -67,8 +72,8 @@ def write_archives(pages: DataFrame, folder: str) -> None:
                                              line("WARC-Refers-To", record_id("first_id")))).otherwise(""),
                       line("Content-Type", "application/http;msgtype=response"), line("Content-Length", F.octet_length(block).cast("string")), F.lit(LINE), block)
     archives = (pages.agg(F.sum(F.col("size") + 600)).first()[0] or 0) // ARCHIVE_BYTES + 1
-    (pages.join(firsts, "digest", "left").repartition(archives, "page_id", "digest").sortWithinPartitions("key", "date", "page_id")
-     .select(record.alias("value")).write.option("lineSep", LINE * 2).text(folder))
+    (pages.join(broadcast_if_small(firsts, SHARED_PAGES_SENT), "digest", "left").repartition(archives, "page_id", "digest").sortWithinPartitions("key", "date", "page_id")
+     .select(record.alias("value")).write.option("lineSep", LINE * 2).option("compression", "gzip").text(folder))
 
 
 def _captures(content: bytes, archive: str) -> Iterator[tuple]:
@@ -94,7 +99,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kinds = [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64()]
     for held in batches:
         for content, archive in zip(held.column("content"), held.column("path").to_pylist()):
-            rows = list(zip(*_captures(content.as_py(), archive.rpartition("/")[2]))) or [()] * len(names)
+            rows = list(zip(*_captures(gzip.decompress(content.as_py()), archive.rpartition("/")[2]))) or [()] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(rows, kinds)], names)
 
 
