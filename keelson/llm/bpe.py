@@ -18,7 +18,6 @@ import hashlib
 import heapq
 import json
 import unicodedata
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.text import each
+from keelson.llm.text import each, remembered
 
 WORDS_REMEMBERED = 200_000
 
@@ -106,9 +105,8 @@ class Encoder(dict):
         return " ".join([self.strings[number] for number in ids])
 
 
-@lru_cache(maxsize=2)
 def _encoder(definition: str) -> Encoder:
-    return Encoder(definition)
+    return remembered(definition, lambda: Encoder(definition))
 
 
 def _read(spark: SparkSession, tokenizer_file: str):

@@ -15,14 +15,14 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelson.llm.text import each
+from keelson.llm.text import each, remembered
 from keelson.llm.word_scores import WordVectors, find_letters, sampled
 
 # Labelled documents that are counted, and words kept of each language.
@@ -37,7 +37,6 @@ class LanguageModel:
     languages: list[str]
     words: dict[str, np.ndarray]
     grams: dict[str, np.ndarray]
-    memory: WordVectors | None = field(default=None, repr=False)
 
     def word_vector(self, word: str) -> np.ndarray:
         known = self.words.get(word)
@@ -54,9 +53,7 @@ class LanguageModel:
         words = find_letters((text or "").lower())
         if not words or not self.languages:
             return UNKNOWN, 0.0
-        if self.memory is None:
-            self.memory = WordVectors(self.word_vector, len(self.languages))
-        total = self.memory.total(words)
+        total = remembered(self, lambda: WordVectors(self.word_vector, len(self.languages))).total(words)
         best = int(total.argmax())
         return self.languages[best], float(1 / np.exp(total - total[best]).sum())
 

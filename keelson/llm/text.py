@@ -11,7 +11,7 @@ window of a text costs the same for any window length.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -74,6 +74,22 @@ class Hashes:
         return mix((self.sums[length:] - self.sums[:count]) * self.shifts[:count])
 
 
+_remembered: tuple[object, object] = (None, None)
+
+
+def remembered(owner: object, make: Callable[[], object]) -> object:
+    """What ``make`` gives, kept until another owner asks.
+
+    Python workers live on after a task.  Each holds the word memory of the
+    last model or vocabulary only, so memory does not pile up over many jobs.
+    """
+    global _remembered
+    if _remembered[0] is not owner:
+        _remembered = (None, None)
+        _remembered = (owner, make())
+    return _remembered[1]
+
+
 def each(texts: pa.Array) -> Iterator[str | None]:
     """The texts of a batch one after another, only a few of them as Python strings at a time."""
     for start in range(0, len(texts), 256):

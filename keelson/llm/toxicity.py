@@ -16,14 +16,14 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelson.llm.text import each
+from keelson.llm.text import each, remembered
 from keelson.llm.word_scores import WordVectors, find_letters, labelled_texts
 
 # Labelled documents to learn from, and the longest text among them in bytes.
@@ -68,7 +68,6 @@ class ToxicityModel:
     vectors: np.ndarray
     layer: np.ndarray
     bias: np.ndarray
-    memory: WordVectors | None = field(default=None, repr=False)
 
     def word_vector(self, word: str) -> np.ndarray | None:
         found = [self.place[number] for number in subwords(word) if number in self.place]
@@ -76,9 +75,8 @@ class ToxicityModel:
 
     def score(self, text: str | None) -> float:
         words = find_letters((text or "").lower())
-        if self.memory is None:
-            self.memory = WordVectors(self.word_vector, self.vectors.shape[1])
-        outputs = self.memory.total(words) / max(len(words), 1) @ self.layer + self.bias
+        memory = remembered(self, lambda: WordVectors(self.word_vector, self.vectors.shape[1]))
+        outputs = memory.total(words) / max(len(words), 1) @ self.layer + self.bias
         return float(1 / (1 + np.exp(np.clip(outputs[0] - outputs[1], -500, 500))))
 
 
