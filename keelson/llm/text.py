@@ -110,6 +110,7 @@ class Piece:
 
 def pieces(texts: pa.Array, limit: int = PIECE_BYTES, most: int = 1 << 20) -> Iterator[Piece]:
     """Cut a batch into runs of whole texts of about ``limit`` bytes, ``most`` texts in each."""
+    remembered(None, lambda: None)  # array work needs the room that a word memory of an earlier job takes
     texts = pc.fill_null(texts, "").cast(pa.large_binary())
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
