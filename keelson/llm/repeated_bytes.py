@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from keelson.llm.repeats import TEXT_KEY, batch, column, expand, keyed, repeated, with_text
 from keelson.llm.storage import stored
 from keelson.llm.suffix_array import common_prefixes, suffix_array
-from keelson.llm.text import BYTE_VALUES, Hashes, anchors, covered, pieces
+from keelson.llm.text import BYTE_VALUES, Hashes, anchors, pieces
 
 SPAN = 200
 GRAM = 32
