@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from keelson.llm.fm_index import FmIndex
 from keelson.llm.repeats import expand
-from keelson.llm.text import LOWER, PLAIN, find_words, pieces, word_hashes
+from keelson.llm.text import LOWER, PLAIN, find_words, pieces, release_memory, word_hashes
 
 WINDOW = 10
 BLOCK_BYTES = 32 << 20
@@ -120,7 +120,9 @@ def _search(windows: Windows) -> Callable[[pa.Array], pa.Array]:
                                           ["n_words", "hits", "items"])
 
     def search(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([shard(piece) for piece in pieces(texts, SHARD_BYTES)])
+        found = pa.concat_arrays([shard(piece) for piece in pieces(texts, SHARD_BYTES)])
+        release_memory()
+        return found
     return search
 
 

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from keelson.llm.graph import components
 from keelson.llm.repeats import batch
 from keelson.llm.storage import stored
-from keelson.llm.text import LOWER, SPACED, U64, Hashes, find_words, mix, pieces, word_hashes
+from keelson.llm.text import LOWER, SPACED, U64, Hashes, find_words, mix, pieces, releasing, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
@@ -89,6 +89,7 @@ def _signatures(text: np.ndarray, hashes: np.ndarray, count: int) -> np.ndarray:
     return least
 
 
+@releasing
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     bands = BINS // ROWS
     for held in batches:
@@ -107,6 +108,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         bands=pa.ListArray.from_arrays(pa.array(np.arange(count + 1, dtype=np.int32) * bands), pa.array(names.ravel())))
 
 
+@releasing
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose full sets of shingles are similar enough."""
     for held in batches:

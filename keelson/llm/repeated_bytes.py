@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from keelson.llm.repeats import TEXT_KEY, batch, column, expand, keyed, repeated, with_text
 from keelson.llm.storage import stored
 from keelson.llm.suffix_array import common_prefixes, suffix_array
-from keelson.llm.text import BYTE_VALUES, Hashes, anchors, pieces
+from keelson.llm.text import BYTE_VALUES, Hashes, anchors, pieces, releasing
 
 SPAN = 200
 GRAM = 32
@@ -36,6 +36,7 @@ CROWD = 20_000
 BLOCK_BYTES = 2 << 20
 
 
+@releasing
 def _find_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for held in batches:
         keys = [column(held, name) for name in TEXT_KEY]
@@ -103,6 +104,7 @@ def _judge(rows: pa.Table) -> pa.RecordBatch:
     return batch(**{name: column(rows, name)[row] for name in TEXT_KEY}, start=(begins[run] + shift).astype(np.int32), stop=(ends[run] + shift).astype(np.int32))
 
 
+@releasing
 def _judge_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Judge rows sorted by ``meeting`` in blocks that keep each meeting whole."""
     held: pa.Table | None = None
@@ -118,6 +120,7 @@ def _judge_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield _judge(held)
 
 
+@releasing
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Take the marked spans out of each text."""
     for held in batches:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from keelson.llm.repeats import TEXT_KEY, batch, column, expand, keyed, repeated, with_text
 from keelson.llm.storage import stored
-from keelson.llm.text import SPACED, Hashes, Piece, Words, anchors, covered, each, find_words, pieces, word_hashes
+from keelson.llm.text import SPACED, Hashes, Piece, Words, anchors, covered, each, find_words, pieces, releasing, word_hashes
 
 WINDOW = 50
 LENGTHS = (12, 25)
@@ -42,6 +42,7 @@ def _open_windows(found: pa.ListArray, piece: Piece, words: Words) -> np.ndarray
 
 
 def _find_grams(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    @releasing
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for held in batches:
             keys = [column(held, name) for name in TEXT_KEY]
@@ -59,6 +60,7 @@ def _find_grams(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
     return find
 
 
+@releasing
 def _whole_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every window still open, named by two hashes of its words."""
     for held in batches:
@@ -77,6 +79,7 @@ def _join_words(words: list[bytes]) -> tuple[str, str]:
     return hashlib.sha256(text).hexdigest(), text.decode()
 
 
+@releasing
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for held in batches:
         removed, kept = [], []

@@ -11,8 +11,10 @@ window of a text costs the same for any window length.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -74,6 +76,23 @@ class Hashes:
         return mix((self.sums[length:] - self.sums[:count]) * self.shifts[:count])
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, which a process otherwise keeps for itself."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
+    if trim:
+        trim(0)
+
+
+def releasing(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The same work on batches; at the end of each task its worker, which lives on, gives memory back."""
+    @wraps(work)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        release_memory()
+    return run
+
+
 _remembered: tuple[object, object] = (None, None)
 
 
@@ -86,6 +105,7 @@ def remembered(owner: object, make: Callable[[], object]) -> object:
     global _remembered
     if _remembered[0] is not owner:
         _remembered = (None, None)
+        release_memory()
         _remembered = (owner, make())
     return _remembered[1]
 

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelson.llm.text import each, remembered
+from keelson.llm.text import each, releasing, remembered
 from keelson.llm.word_scores import WordVectors, find_letters, labelled_texts
 
 # Labelled documents to learn from, and the longest text among them in bytes.
@@ -44,6 +44,7 @@ def subwords(word: str) -> list[int]:
                                             for length in GRAMS for start in range(0, len(marked) - 4 * length + 1, 4)]]
 
 
+@releasing
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many texts of either label each subword occurs."""
     memory: dict[str, np.ndarray] = {}
@@ -82,6 +83,7 @@ class ToxicityModel:
 
 def _telling_counts(place: dict[int, int]):
     """For each text, the telling subwords and how often they occur for each word."""
+    @releasing
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory: dict[str, list[int]] = {}
         for held in batches:
