@@ -146,23 +146,24 @@ def _second_stars(members: DataFrame) -> DataFrame:
     return members.filter("group <> main").join(centres, "bucket").select("node", "other").distinct()
 
 
-def _link_blocks(rows: pa.Table) -> pa.Table:
-    """Links between the left and the right texts of a block, one for each left text and group."""
-    left, right = (rows.filter(pc.equal(rows.column("left"), side)) for side in (True, False))
-    if not len(left) or not len(right):
-        return rows.slice(0, 0).select(["node", "node"]).rename_columns(["node", "other"])
-    sets, sizes = [], []
-    for side in (left, right):
-        piece = next(pieces(side.column("text"), limit=1 << 62))
+def _marked_runs(texts: pa.ChunkedArray) -> list[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs of as many texts as marks can number: the first text, and the text and hash of each shingle with the size of each set."""
+    runs = []
+    for piece in pieces(texts, limit=1 << 62, most=1 << _TEXT_BITS):
         found = shingle_sets(piece.data, piece.bounds)
-        text, hashes = (found >> _HASH_BITS).astype(np.int64), found & _HASH_MASK
-        sets.append((text, hashes))
-        sizes.append(np.bincount(text, minlength=len(side)))
-    common = np.intersect1d(sets[0][1], sets[1][1])
-    shared = np.zeros((len(left), len(right)), dtype=np.float32)
+        text = (found >> _HASH_BITS).astype(np.int64)
+        runs.append((piece.first, text, found & _HASH_MASK, np.bincount(text, minlength=len(piece))))
+    return runs
+
+
+def _similar(one: tuple, other: tuple) -> np.ndarray:
+    """Which texts of one run are similar to which of another."""
+    sizes = one[3], other[3]
+    common = np.intersect1d(one[2], other[2])
+    shared = np.zeros((len(sizes[0]), len(sizes[1])), dtype=np.float32)
     for first in range(0, len(common), 4096):
         some, held = common[first:first + 4096], []
-        for (text, hashes), size in zip(sets, sizes):
+        for _, text, hashes, size in (one, other):
             place = np.minimum(np.searchsorted(some, hashes), len(some) - 1)
             there = some[place] == hashes
             marks = np.zeros((len(size), len(some)), dtype=np.float32)
@@ -170,8 +171,20 @@ def _link_blocks(rows: pa.Table) -> pa.Table:
             held.append(marks)
         shared += held[0] @ held[1].T
     union = sizes[0][:, None] + sizes[1][None, :] - shared
+    return (100 * shared >= SIMILAR_PERCENT * union) & (shared > 0)
+
+
+def _link_blocks(rows: pa.Table) -> pa.Table:
+    """Links between the left and the right texts of a block, one for each left text and group."""
+    left, right = (rows.filter(pc.equal(rows.column("left"), side)) for side in (True, False))
     groups = [side.column("group").to_numpy() for side in (left, right)]
-    one, other = np.nonzero((100 * shared >= SIMILAR_PERCENT * union) & (groups[0][:, None] != groups[1][None, :]))
+    rights, found = _marked_runs(right.column("text")), [np.empty((2, 0), dtype=np.int64)]
+    for run in _marked_runs(left.column("text")):
+        for other in rights:
+            pairs = np.stack(np.nonzero(_similar(run, other))) + [[run[0]], [other[0]]]
+            pairs = pairs[:, groups[0][pairs[0]] != groups[1][pairs[1]]]
+            found.append(pairs[:, np.unique(np.stack([pairs[0], groups[1][pairs[1]]]), axis=1, return_index=True)[1]])
+    one, other = np.concatenate(found, axis=1)
     _, once = np.unique(np.stack([one, groups[1][other]]), axis=1, return_index=True)
     return pa.table({"node": left.column("node").take(pa.array(one[once])), "other": right.column("node").take(pa.array(other[once]))})
 

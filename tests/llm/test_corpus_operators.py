@@ -128,6 +128,15 @@ def test_near_duplicates_lose_no_link_of_a_loose_group(spark):
     assert [row.component_id for row in found.orderBy("doc_id").collect()] == group
 
 
+def test_near_duplicates_compare_thousands_of_short_texts(spark):
+    """One loose group of 6,000 short texts: each is similar to one other only, and far from the rest."""
+    start, end = "a b c d e f g h i j", "k l m n o p q r"
+    texts = spark.createDataFrame([(number, f"{start} {number // 2} {end} {number % 2}") for number in range(6000)], "node long, text string")
+    members = texts.selectExpr("1L as bucket", "node", "node as group", "0L as main")
+    found = near_duplicates._links_between_groups(members, texts).collect()
+    assert sorted((row.node, row.other) for row in found) == [(number, number ^ 1) for number in range(1, 6000)]
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(number, number + 1) for number in range(40)] + [(100, 99), (7, 7)], "node long, other long")
     assert {row.node: row.component for row in graph.components(edges).collect()} == {**{number: 0 for number in range(1, 41)}, 100: 99}
