@@ -5,21 +5,25 @@ word itself.  Misspelled words share most n-grams with the right ones.  The
 vectors of all subwords of a text are averaged and go through one linear layer.
 Vectors and layer are trained together in NumPy on a sample of labelled texts.
 
-Subwords are numbered by a hash.  Only those whose share of documents differs
-most between the labels get a vector; the rest count in the average as zeros.
+Subwords are numbered by a hash.  Each one that occurs in enough of the labelled
+texts gets a vector; the rest count in the average as zeros.  How far its share
+of documents differs between the labels sets the weight it starts from, so that
+rare insults are learned as well as common ones.
 
 Defined results: a null or empty text gets the score of a text without any
-telling subword.  With nothing to learn from, no text is toxic: all score 0.
+known subword.  With nothing to learn from, no text is toxic: all score 0.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,10 +34,13 @@ from keelson.llm.word_scores import WordVectors, find_letters, labelled_texts
 LEARN_DOCUMENTS = 12_000
 LEARN_BYTES = 1 << 16
 BUCKETS = 1 << 20
-TELLING = 512
+# Documents that a subword must occur in to get a vector.
+LEAST_DOCUMENTS = 5
 GRAMS = range(3, 7)
 WIDTH = 8
-STEPS = 400
+# Shares of a text are small, so they are scaled up.
+SCALE = 10.0
+STEPS = 100
 REJECTED_FROM = 0.3
 
 
@@ -63,16 +70,16 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 @dataclass
 class ToxicityModel:
-    """``place`` maps the telling subwords to their vectors."""
+    """``place`` has the row of each subword's vector; the first row is zero, for subwords without one."""
 
-    place: dict[int, int]
+    place: np.ndarray
     vectors: np.ndarray
     layer: np.ndarray
     bias: np.ndarray
 
     def word_vector(self, word: str) -> np.ndarray | None:
-        found = [self.place[number] for number in subwords(word) if number in self.place]
-        return self.vectors[found].sum(axis=0) if found else None
+        found = self.place[subwords(word)]
+        return self.vectors[found].sum(axis=0) if found.any() else None
 
     def score(self, text: str | None) -> float:
         words = find_letters((text or "").lower())
@@ -81,72 +88,69 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(np.clip(outputs[0] - outputs[1], -500, 500))))
 
 
-def _telling_counts(place: dict[int, int]):
-    """For each text, the telling subwords and how often they occur for each word."""
-    @releasing
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory: dict[str, list[int]] = {}
-        for held in batches:
-            rows = {"label": held.column("label"), "subwords": [], "shares": []}
-            for text in each(held.column("text")):
-                words, found = find_letters(text.lower()), []
-                for word in words:
-                    if word not in memory:
-                        memory[word] = [place[number] for number in subwords(word) if number in place]
-                    found += memory[word]
-                numbers, counts = np.unique(np.array(found, dtype=np.int64), return_counts=True)
-                rows["subwords"].append(numbers.tolist())
-                rows["shares"].append((counts / max(len(words), 1)).tolist())
-                if len(memory) > 50_000:
-                    memory.clear()
-            yield pa.RecordBatch.from_arrays([rows["label"], pa.array(rows["subwords"], pa.list_(pa.int64())), pa.array(rows["shares"], pa.list_(pa.float64()))], list(rows))
-    return count
-
-
-def _trained(place: dict[int, int], examples: list, seed: int = 7) -> ToxicityModel:
-    """Full-batch training with Adam; averages are scaled, since telling subwords are rare in any text."""
-    random = np.random.default_rng(seed)
-    scale = 100.0
-    labels = np.array([row["label"] for row in examples])
-    owner = np.repeat(np.arange(len(examples)), [len(row["subwords"]) for row in examples])
-    number = np.array([value for row in examples for value in row["subwords"]], dtype=np.int64)
-    share = np.array([value for row in examples for value in row["shares"]]) * scale
-    texts = np.zeros((len(examples), len(place)), dtype=np.float32)
-    texts[owner, number] = share
-    target = np.eye(2, dtype=np.float32)[labels]
-    weights = [random.normal(0, 0.1, (len(place), WIDTH)).astype(np.float32), random.normal(0, 0.1, (WIDTH, 2)).astype(np.float32),
-               np.log(target.mean(axis=0) + 1e-3)]
-    means, squares = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
+@releasing
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct words of each text and their shares of it."""
+    for held in batches:
+        for start in range(0, len(held), 256):
+            some = held.slice(start, 256)
+            counts = [Counter(find_letters(text.lower())) for text in some.column("text").to_pylist()]
+            shares = [[count / found.total() for count in found.values()] for found in counts]
+            yield pa.RecordBatch.from_pydict({"label": some.column("label"), "words": pa.array([list(found) for found in counts], pa.list_(pa.string())),
+                                              "shares": pa.array(shares, pa.list_(pa.float32()))})
+
+
+def _trained(place: np.ndarray, weights: np.ndarray, examples: pa.Table) -> ToxicityModel:
+    """Full-batch training with Adam.
+
+    Texts are kept as words and words as subwords, so memory follows the text.
+    Both layers are linear and the two outputs mirror each other: one number
+    for each subword, its vector times the layer, carries outputs and slopes.
+    """
+    labels = examples.column("label").to_numpy()
+    lists = examples.column("words").combine_chunks()
+    owner = np.repeat(np.arange(len(labels), dtype=np.int64), pc.list_value_length(lists).to_numpy())
+    share = examples.column("shares").combine_chunks().flatten().to_numpy().astype(np.float64)
+    coded = lists.flatten().dictionary_encode()
+    word, known = coded.indices.to_numpy().astype(np.int64), [place[subwords(text)] for text in each(coded.dictionary)]
+    holder, number = np.repeat(np.arange(len(known)), [len(found) for found in known]), np.concatenate(known).astype(np.int64)
+    there = number > 0
+    holder, number = holder[there], number[there]
+
+    random = np.random.default_rng(7)
+    size, scale = len(weights), (SCALE * np.abs(weights)[:, None]).astype(np.float32)
+    layer = random.normal(0, 0.3, (WIDTH, 2)).astype(np.float32)
+    side = layer[:, 1] - layer[:, 0]
+    held = [(np.sign(weights)[:, None] * 0.1 * side / (side @ side)).astype(np.float32), layer, np.log(np.bincount(labels, minlength=2) / len(labels) + 1e-3)]
+    means, squares = [np.zeros_like(w) for w in held], [np.zeros_like(w) for w in held]
     for step in range(1, STEPS + 1):
-        chosen = random.integers(0, len(texts), 512)
-        batch = texts[chosen]
-        hidden = batch @ weights[0]
-        outputs = hidden @ weights[1] + weights[2]
-        outputs = np.exp(outputs - outputs.max(axis=1, keepdims=True))
-        error = (outputs / outputs.sum(axis=1, keepdims=True) - target[chosen]) / len(chosen)
-        slopes = [batch.T @ (error @ weights[1].T) + 1e-5 * weights[0], hidden.T @ error + 1e-4 * weights[1], error.sum(axis=0)]
-        for held, slope, mean, square in zip(weights, slopes, means, squares):
-            mean += 0.1 * (slope - mean)
-            square += 0.001 * (slope**2 - square)
-            held -= 0.02 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    return ToxicityModel(place, weights[0] * scale, weights[1], weights[2])
+        effect = (held[0] * scale) @ (held[1][:, 1] - held[1][:, 0])
+        outputs = np.bincount(owner, share * np.bincount(holder, effect[number], len(known))[word], len(labels)) + held[2][1] - held[2][0]
+        error = (1 / (1 + np.exp(-np.clip(outputs, -500, 500))) - labels) / len(labels)
+        slope = np.bincount(number, np.bincount(word, share * error[owner], len(known))[holder], size).astype(np.float32)[:, None] * scale
+        both = np.array([[-1, 1]], dtype=np.float32)
+        slopes = [slope @ (both @ held[1].T) + 1e-5 * held[0], held[0].T @ slope @ both + 1e-4 * held[1], error.sum() * both[0]]
+        for values, change, mean, square in zip(held, slopes, means, squares):
+            mean += 0.1 * (change - mean)
+            square += 0.001 * (change**2 - square)
+            values -= 0.02 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+    return ToxicityModel(place, (held[0] * scale).astype(np.float32), held[1], held[2])
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model of ``labels.toxic`` from a sample of the documents it covers."""
     texts = labelled_texts(docs, labels, "toxic", LEARN_DOCUMENTS, LEARN_BYTES).select("text", "label").cache()
-    sizes = dict(texts.groupBy("label").count().collect())
-    shares = [F.col(name) / max(sizes.get(label, 0), 1) for label, name in enumerate(("clean", "toxic"))]
-    both = (shares[0] + shares[1]) / 2
-    counts = texts.mapInArrow(_count_documents, "subword long, clean long, toxic long").groupBy("subword").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    telling = (counts.filter("clean + toxic >= 5").withColumn("weight", (shares[0] - shares[1]) ** 2 / (both * (1 - both) + 1e-4))
-               .orderBy(F.desc("weight"), "subword").limit(TELLING).select("subword").collect())
-    place = {row["subword"]: number for number, row in enumerate(telling)}
-    examples = texts.mapInArrow(_telling_counts(place), "label int, subwords array<long>, shares array<double>").collect()
+    counts = (texts.mapInArrow(_count_documents, "subword long, clean long, toxic long").groupBy("subword")
+              .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).filter(f"clean + toxic >= {LEAST_DOCUMENTS}").orderBy("subword").toArrow())
+    examples = texts.mapInArrow(_count_words, "label int, words array<string>, shares array<float>").toArrow()
     texts.unpersist()
-    if not place or len(sizes) < 2:
-        return ToxicityModel({}, np.zeros((1, WIDTH)), np.zeros((WIDTH, 2)), np.array([0.0, -500.0]))
-    return _trained(place, examples)
+    place = np.zeros(BUCKETS, dtype=np.int32)
+    sizes = np.bincount(examples.column("label").to_numpy(), minlength=2)
+    if not len(counts) or not sizes.all():
+        return ToxicityModel(place, np.zeros((1, WIDTH)), np.zeros((WIDTH, 2)), np.array([0.0, -500.0]))
+    place[counts.column("subword").to_numpy()] = np.arange(1, len(counts) + 1)
+    clean, toxic = ((counts.column(name).to_numpy() + 1) / (size + 2) for name, size in zip(("clean", "toxic"), sizes))
+    return _trained(place, np.append(0, np.log(toxic / clean)), examples)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

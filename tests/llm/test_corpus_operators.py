@@ -202,6 +202,20 @@ def test_toxicity_and_quality_on_held_out_rows(spark, no_docs):
         assert score(rest, learn(no_docs, known)).filter("score between 0 and 1").count() == rest.count()
 
 
+def test_toxicity_learns_hundreds_of_insults(spark):
+    # Made-up insults, of the same letters as the other words.
+    chosen, words = random.Random(9), sorted(set(_prose(10, 1500)))
+    words = [word for word in words if len(word) > 4]
+    chosen.shuffle(words)
+    insults, common = words[:300], words[300:]
+    rows = [(number, " ".join(chosen.choices(common, k=30) + chosen.choices(insults if number % 2 else common)), number % 2) for number in range(8000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    texts, known = docs.select("doc_id", "text"), docs.select("doc_id", "toxic")
+    scored = toxicity.score_toxicity(texts.filter("doc_id >= 7000"), toxicity.learn_toxicity(texts.filter("doc_id < 7000"), known)).join(known, "doc_id")
+    found = {row.toxic: row.rejected for row in scored.groupBy("toxic").agg(F.count_if(F.col("score") >= toxicity.REJECTED_FROM).alias("rejected")).collect()}
+    assert found[1] >= 450 and found[0] <= 50, found
+
+
 def test_encoding_equals_the_tokenizers_library(spark, docs):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
