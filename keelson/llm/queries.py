@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import bpe, compression_quality, decontaminate, language, near_duplicates, quality_rules, repeated_bytes, repeated_words, toxicity, web_archive
+from keelson.llm import bpe, compression_quality, decontaminate, language, near_duplicates, quality_rules, repeated_bytes, repeated_words, simhash, source_divergence, toxicity, web_archive, whitening
 from keelson.session import work_dir
 
 
@@ -93,3 +93,18 @@ def tokenizer_file() -> str:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts of every document, with digests of its ids and of the decoded text."""
     return bpe.token_digests(_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer_file()).drop("text")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the four directions of most variance."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings"))
+
+
+def source_word_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the word use of each source differs from other sources and from its language."""
+    return source_divergence.source_divergence(_table(spark, data_dir, "documents"))
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of every document and the group that it links to."""
+    return simhash.simhash_groups(_table(spark, data_dir, "documents"))
