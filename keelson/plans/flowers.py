@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from keelson.functions import dense_net as dn
 from keelson.operators import metrics
 from keelson.operators.training import averaged_fit, predict_classes, partitions_for
-from keelson.plans.survival import _report
+from keelson.plans.survival import report
 from keelson.session import work_dir
 from keelson.sources import flowers, params
 
@@ -45,7 +45,7 @@ def flower_dnn_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "features", F.col("features").cast("array<double>"))
     scored = predict_classes(test, "features", ps, "relu", ["file_id", "line_no", "label"])
     acc = metrics.accuracy(scored).first()
-    _report(spark, out, "flower_dnn_job", {"accuracy": acc["accuracy"],
+    report(spark, out, "flower_dnn_job", {"accuracy": acc["accuracy"],
                                            "test_rows": acc["rows"],
                                            "final_train_loss": history[-1]})
     return scored.select("file_id", "line_no", "prediction")

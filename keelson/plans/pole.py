@@ -34,7 +34,7 @@ from keelson.functions import dense_net as dn
 from keelson.functions.random import uniform
 from keelson.operators import episodes, networks, replay
 from keelson.operators.training import gradient_rounds
-from keelson.plans.survival import _report
+from keelson.plans.survival import report
 from keelson.session import work_dir
 from keelson.sources import params, step_log
 from keelson.sources.tables import read_table, write_table
@@ -100,7 +100,7 @@ def pole_policy_gradient_job(spark: SparkSession, data_dir: str, rounds: int = 3
                                   rounds=rounds, lr=lr, batch_filter=batch)
     store = f"{out}/params"
     params.save_tensors(spark, store, {"w1": ps[0], "w2": ps[1]})
-    _report(spark, out, "pole_policy_gradient_job",
+    report(spark, out, "pole_policy_gradient_job",
             {"first_loss": history[0] if history else None,
              "last_loss": history[-1] if history else None, "rounds": len(history)})
     return params.tensor_table(spark, store)
@@ -218,7 +218,7 @@ def pole_double_dqn_job(spark: SparkSession, data_dir: str, rounds: int = 10,
         rows_out, losses = _train_double_dqn(tr, nets_df, rounds, batch, lr, tau, gamma, buffer, seed)
         write_table(spark.createDataFrame(rows_out, raw_weights.schema), f"{out}/policy_weights", mode="append")
         history += losses
-    _report(spark, out, "pole_double_dqn_job",
+    report(spark, out, "pole_double_dqn_job",
             {"first_loss": float(history[0]) if rounds else None,
              "last_loss": float(history[-1]) if rounds else None})
     return spark.read.parquet(f"{out}/policy_weights").drop("saved_at")

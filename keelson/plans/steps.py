@@ -16,12 +16,14 @@ from keelson.functions.arrays import one_hot
 from keelson.functions.schedules import inverse_decay, linear_anneal
 from keelson.operators import decisions, episodes, networks, qtables, replay, values
 from keelson.session import materialize, work_dir
-from keelson.sources import params, step_log
+from keelson.sources import params, step_log, step_store
 from keelson.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
 
 SEED = 7
+# Files that a delivery day is dealt out to.
+FILES_PER_DAY = 64
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +63,22 @@ def step_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return step_log.ingest_step_log(spark, data_dir, work_dir(spark, "step_log_ingest"))
 
 
+def step_log_daily_load_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Merge the log into the lasting table ``store``, one delivery day (UTC) after
+    another, and report what each load changed.  The log is first dealt out by day,
+    so each load reads only its own records."""
+    out = work_dir(spark, "step_log_daily_load_job")
+    day = F.date_from_unix_date(F.expr("cast(floor(unix_micros(ingested_at) / 86400000000) as int)"))
+    raw = read_table(spark, data_dir, "step_log").select(*step_log.CLEAN_COLUMNS, day.alias("day"))
+    (raw.repartition("day", F.pmod("step_id", F.lit(FILES_PER_DAY))).write.partitionBy("day").parquet(f"{out}/deliveries"))
+    deliveries = spark.read.schema(raw.schema).parquet(f"{out}/deliveries")
+    rows = []
+    for (when,) in deliveries.select("day").distinct().orderBy("day").collect():
+        changed = step_store.load_delivery(spark, store or f"{out}/steps", deliveries.filter(F.col("day") == F.lit(when)))
+        rows.append((when, *changed.values()))
+    return spark.createDataFrame(rows, "day date, records long, inserted long, replaced long, removed long, stored_steps long")
+
+
 def step_log_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return step_log.rejected_steps(spark, data_dir)
 
@@ -269,14 +287,6 @@ def evaluate_greedy_policy(spark: SparkSession, data_dir: str) -> DataFrame:
                                          episodes.start_state_counts(tr))
 
 
-def _write_q_version(spark: SparkSession, table: DataFrame, root: str) -> int:
-    version = (params.latest_version(spark, root) or 0) + 1
-    write_table(table.withColumn("version", F.lit(version)), f"{root}/tables", mode="append",
-                partition_by=["version"])
-    params.register_version(spark, root, version, "qtable")
-    return version
-
-
 def lake_q_learning_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest, build transitions, learn one Q-table per lake run, store it and
     report per-run rewards."""
@@ -285,13 +295,12 @@ def lake_q_learning_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tr = episodes.build_transitions(steps)
     q = values.q_learning_fold(tr, lr=0.85, gamma=0.99)
     root = f"{out}/qtables"
-    version = _write_q_version(spark, q, root)
+    params.save_table(spark, root, "qtable", q)
     ep = episodes.episode_summary(tr.filter(F.col("env") == "lake"))
     report = episodes.mean_episode_reward(ep).join(
         episodes.best_rolling_reward(ep, n=100), "run_id", "left")
     write_table(report, f"{out}/report")
-    return (spark.read.parquet(f"{root}/tables").filter(F.col("version") == version)
-            .select("run_id", "state", "action", "q"))
+    return params.load_table(spark, root, "qtable").select("run_id", "state", "action", "q")
 
 
 def lake_linear_q_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,9 +308,8 @@ def lake_linear_q_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "lake_linear_q_job")
     w = values.linear_q_fold(_transitions(spark, data_dir), lr=0.1, gamma=0.99, seed=1234)
     root = f"{out}/weights"
-    version = _write_q_version(spark, w, root)
-    return (spark.read.parquet(f"{root}/tables").filter(F.col("version") == version)
-            .select("run_id", "state", "action", "weight"))
+    params.save_table(spark, root, "weights", w)
+    return params.load_table(spark, root, "weights").select("run_id", "state", "action", "weight")
 
 
 # ---------------------------------------------------------------- data quality

@@ -14,7 +14,6 @@ import logging
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import (LinearSVC, MultilayerPerceptronClassifier,
-                                       RandomForestClassificationModel,
                                        RandomForestClassifier)
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -151,7 +150,7 @@ def _prepared(spark: SparkSession, data_dir: str, job: str, categorical_male=Fal
     return out, fit, hold, test
 
 
-def _report(spark: SparkSession, out: str, job: str, values: dict) -> None:
+def report(spark: SparkSession, out: str, job: str, values: dict) -> None:
     """Log a job's metrics, keep them in ``REPORTS`` and write them as a table."""
     log.info("%s: %s", job, json.dumps(values))
     REPORTS[job] = dict(values)
@@ -164,7 +163,7 @@ def _score_and_write(spark, model, hold, test, out, job, metric):
     scored = model.transform(hold).select("label", F.col("prediction"))
     m = (metrics.error_rate(scored) if metric == "error_rate" else metrics.accuracy(scored))
     row = m.first()
-    _report(spark, out, job, {metric: row[metric], "holdout_rows": row["rows"]})
+    report(spark, out, job, {metric: row[metric], "holdout_rows": row["rows"]})
     preds = (model.transform(test)
              .select("passenger_id", F.col("prediction").cast("int").alias("survived")))
     path = f"{out}/predictions"
@@ -172,51 +171,54 @@ def _score_and_write(spark, model, hold, test, out, job, metric):
     return csv_io.read_csv(spark, path, PREDICTION_SCHEMA)
 
 
-def fit_forest(fit: DataFrame, trees: int = 200, depth: int = 10, bins: int = 64,
-               seed: int = SPLIT_SEED):
-    """Binary Gini forest; node ids are cached per row (checkpointed every 10
+def forest(trees: int = 200, depth: int = 10, bins: int = 64, seed: int = SPLIT_SEED) -> RandomForestClassifier:
+    """A binary Gini forest; node ids are cached per row (checkpointed every 10
     iterations to the checkpoint folder) so deep trees are not re-evaluated
     from the root on every pass, and more nodes are split per pass."""
-    rf = RandomForestClassifier(featuresCol="vec", labelCol="label", numTrees=trees,
-                                maxDepth=depth, maxBins=bins, impurity="gini",
-                                featureSubsetStrategy="auto", seed=seed,
-                                cacheNodeIds=True, checkpointInterval=10,
-                                maxMemoryInMB=1024)
-    return rf.fit(fit)
+    return RandomForestClassifier(featuresCol="vec", labelCol="label", numTrees=trees,
+                                  maxDepth=depth, maxBins=bins, impurity="gini",
+                                  featureSubsetStrategy="auto", seed=seed,
+                                  cacheNodeIds=True, checkpointInterval=10,
+                                  maxMemoryInMB=1024)
+
+
+def linear_svm() -> LinearSVC:
+    return LinearSVC(featuresCol="vec", labelCol="label", regParam=0.01, maxIter=100,
+                     fitIntercept=False, standardization=False, threshold=0.0)
+
+
+def perceptron() -> MultilayerPerceptronClassifier:
+    return MultilayerPerceptronClassifier(featuresCol="vec", labelCol="label",
+                                          layers=[14, 30, 30, 2], maxIter=100, blockSize=128,
+                                          seed=1234)
 
 
 def survival_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out, fit, hold, test = _prepared(spark, data_dir, "survival_forest_job", True)
-    model = fit_forest(fit)
+    model = forest().fit(fit)
     return _score_and_write(spark, model, hold, test, out, "survival_forest_job",
                             "error_rate")
 
 
 def survival_svm_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out, fit, hold, test = _prepared(spark, data_dir, "survival_svm_job")
-    svm = LinearSVC(featuresCol="vec", labelCol="label", regParam=0.01, maxIter=100,
-                    fitIntercept=False, standardization=False, threshold=0.0)
-    return _score_and_write(spark, svm.fit(fit), hold, test, out, "survival_svm_job",
+    return _score_and_write(spark, linear_svm().fit(fit), hold, test, out, "survival_svm_job",
                             "error_rate")
 
 
 def survival_perceptron_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out, fit, hold, test = _prepared(spark, data_dir, "survival_perceptron_job")
-    mlp = MultilayerPerceptronClassifier(featuresCol="vec", labelCol="label",
-                                         layers=[14, 30, 30, 2], maxIter=100, blockSize=128,
-                                         seed=1234)
-    return _score_and_write(spark, mlp.fit(fit), hold, test, out,
+    return _score_and_write(spark, perceptron().fit(fit), hold, test, out,
                             "survival_perceptron_job", "accuracy")
 
 
-def score_passengers_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the forest, save it as a new version, reload the newest complete
-    version and score every test passenger with it."""
+def score_passengers_saved_model(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Fit the forest and save it in ``store`` as a new version, then score
+    every test passenger with the newest complete version."""
     out, fit, _hold, test = _prepared(spark, data_dir, "score_passengers_saved_model", True)
-    store = f"{out}/models"
-    params.save_model(spark, store, fit_forest(fit))
-    model, _version = params.load_latest_model(spark, store, RandomForestClassificationModel)
-    return model.transform(test).select(
+    store = store or f"{out}/models"
+    params.save_model(spark, store, forest().fit(fit))
+    return params.load_model(spark, store).transform(test).select(
         "passenger_id", F.col("prediction").cast("int").alias("survived"))
 
 
@@ -296,7 +298,7 @@ def survival_sigmoid_net_job(spark: SparkSession, data_dir: str, n_train: int =
                                                               lambda a, b: a / b)),
                            "features", ps, "sigmoid", ["passenger_id", "label"])
     acc = metrics.accuracy(held, "label", "prediction").first()
-    _report(spark, out, "survival_sigmoid_net_job",
+    report(spark, out, "survival_sigmoid_net_job",
             {"accuracy": acc["accuracy"], "holdout_rows": acc["rows"]})
     test = scaled.filter(F.col("source") == "test")
     return predict_classes(test, "features", ps, "sigmoid", ["passenger_id"]) \

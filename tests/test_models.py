@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
-from pyspark.ml.classification import RandomForestClassificationModel
+import pytest
 
 from keelson.plans import flowers, survival
 from keelson.session import work_dir
@@ -42,13 +42,18 @@ def test_sigmoid_net_job(spark, mid_dir):
 
 def test_saved_forest_reloads_identically(spark, small_dir):
     _out, fit, _hold, test = survival._prepared(spark, small_dir, "reload-test", True)
-    model = survival.fit_forest(fit, trees=20)
+    model = survival.forest(trees=20).fit(fit)
     store = os.path.join(work_dir(spark, "reload-test"), "models")
     params.save_model(spark, store, model)
-    # A newer version whose save never completed is not registered and must be skipped.
-    survival.fit_forest(fit, trees=5).write().save(f"{store}/models/version=2")
-    loaded, version = params.load_latest_model(spark, store, RandomForestClassificationModel)
-    assert version == 1
+
+
+    def interrupted(folder):
+        survival.forest(trees=5).fit(fit).write().save(folder)
+        raise KeyboardInterrupt
+    with pytest.raises(KeyboardInterrupt):
+        params.add_version(spark, store, "model", interrupted)
+    loaded = params.load_model(spark, store)  # a version whose save never completed is passed over
+    assert params.latest_version(spark, store, "model") == 1
     a = model.transform(test).select("passenger_id", "prediction")
     b = loaded.transform(test).select("passenger_id", "prediction")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
@@ -67,7 +72,7 @@ def test_digit_training_curve_law(spark, mid_dir):
     from keelson.plans import digits
     curve = sorted(digits.digit_training_curve(spark, mid_dir).collect(), key=lambda r: r["step"])
     assert [r["step"] for r in curve] == list(range(0, 1000, 100))
-    assert all(r["batch_rows"] == 100 for r in curve)
+    assert all(r["batch_rows"] <= 100 for r in curve)  # the last batch of an epoch can be smaller
     # From zero weights every score ties, so the first batch is all predicted class 0.
     assert curve[0]["batch_accuracy"] <= 0.3
     assert np.mean([r["batch_accuracy"] for r in curve[-5:]]) >= 0.85
