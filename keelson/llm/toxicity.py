@@ -16,10 +16,10 @@ known subword.  With nothing to learn from, no text is toxic: all score 0.
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +27,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelson.llm.text import each, releasing, remembered
-from keelson.llm.word_scores import WordVectors, find_letters, labelled_texts
+from keelson.llm.text import U64, Hashes, each, mix, releasing, remembered
+from keelson.llm.word_scores import find_letters, labelled_texts
 
 # Labelled documents to learn from, and the longest text among them in bytes.
 LEARN_DOCUMENTS = 12_000
@@ -37,6 +37,10 @@ BUCKETS = 1 << 20
 # Documents that a subword must occur in to get a vector.
 LEAST_DOCUMENTS = 5
 GRAMS = range(3, 7)
+# Words whose vectors a worker remembers.
+MOST_WORDS = 200_000
+# Subwords that a step of the training looks at together.
+PICKED_AT_ONCE = 1 << 18
 WIDTH = 8
 # Shares of a text are small, so they are scaled up.
 SCALE = 10.0
@@ -44,28 +48,65 @@ STEPS = 100
 REJECTED_FROM = 0.3
 
 
-def subwords(word: str) -> list[int]:
-    """Numbers of the word itself and of its character n-grams."""
-    marked = f"<{word}>".encode("utf-32-le")  # four bytes for each character
-    return [zlib.crc32(marked) % BUCKETS, *[zlib.crc32(marked[start:start + 4 * length]) % BUCKETS
-                                            for length in GRAMS for start in range(0, len(marked) - 4 * length + 1, 4)]]
+def subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of each word itself and of its character n-grams, word after word, and the bounds of each word's part."""
+    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
+    symbols = np.frombuffer("".join(f"<{word}>" for word in words).encode("utf-32-le"), np.uint32)
+    hashes, ends = Hashes(mix(symbols.astype(U64) + U64(1))), np.cumsum(sizes)
+    owners = np.repeat(np.arange(len(words), dtype=np.int32), sizes)
+    found, holders = [hashes.between(ends - sizes, ends)], [np.arange(len(words), dtype=np.int32)]
+    for length in GRAMS:
+        inside = np.flatnonzero(owners[:max(len(owners) - length + 1, 0)] == owners[length - 1:])
+        found.append(hashes.windows(length)[inside])
+        holders.append(owners[inside])
+    holder = np.concatenate(holders)
+    numbers = (np.concatenate(found) % U64(BUCKETS)).astype(np.int32)[np.argsort(holder, kind="stable")]
+    return numbers, np.append(0, np.cumsum(np.bincount(holder, minlength=len(words))))
+
+
+def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sum of each stretch of ``values``."""
+    sums = np.zeros((len(values) + 1, *values.shape[1:]))
+    np.cumsum(values, axis=0, out=sums[1:])
+    return sums[bounds[1:]] - sums[bounds[:-1]]
+
+
+def _picked_sums(values: np.ndarray, picked: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sum of ``values[picked]`` over each stretch; only some of it is held at a time."""
+    result, first = np.empty(len(bounds) - 1), 0
+    while first < len(result):
+        last = max(int(np.searchsorted(bounds, bounds[first] + PICKED_AT_ONCE, "right")) - 1, first + 1)
+        result[first:last] = _sums(values[picked[bounds[first]:bounds[last]]], bounds[first:last + 1] - bounds[first])
+        first = last
+    return result
 
 
 @releasing
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many texts of either label each subword occurs."""
-    memory: dict[str, np.ndarray] = {}
+    counts = np.zeros((BUCKETS, 2), dtype=np.int64)
     for held in batches:
-        counts = np.zeros((BUCKETS, 2), dtype=np.int32)
         for text, label in zip(each(held.column("text")), held.column("label").to_pylist()):
-            words = set(find_letters(text.lower()))
-            memory.update({word: np.array(subwords(word), dtype=np.int32) for word in words if word not in memory})
-            if words:
-                counts[np.unique(np.concatenate([memory[word] for word in words])), label] += 1
-            if len(memory) > 50_000:
-                memory.clear()
-        there = np.flatnonzero(counts.any(axis=1))
-        yield pa.RecordBatch.from_pydict({"subword": there, "clean": counts[there, 0].astype(np.int64), "toxic": counts[there, 1].astype(np.int64)})
+            counts[np.unique(subwords(sorted(set(find_letters(text.lower()))))[0]), label] += 1
+    there = np.flatnonzero(counts.any(axis=1))
+    yield pa.RecordBatch.from_pydict({"subword": there, "clean": counts[there, 0], "toxic": counts[there, 1]})
+
+
+class _WordMemory(dict):
+    """The summed vectors of words met before, up to a limit."""
+
+    def __init__(self, model: ToxicityModel):
+        super().__init__()
+        self.model, self.rows = model, np.zeros((0, model.vectors.shape[1]), dtype=np.float32)
+
+    def learn(self, words: set[str]) -> None:
+        if len(self) > MOST_WORDS:
+            self.clear()
+            self.rows = self.rows[:0]
+        new = [word for word in words if word not in self]
+        numbers, bounds = subwords(new)
+        self.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
+        self.rows = np.concatenate([self.rows, _sums(self.model.vectors[self.model.place[numbers]], bounds).astype(np.float32)])
 
 
 @dataclass
@@ -77,15 +118,15 @@ class ToxicityModel:
     layer: np.ndarray
     bias: np.ndarray
 
-    def word_vector(self, word: str) -> np.ndarray | None:
-        found = self.place[subwords(word)]
-        return self.vectors[found].sum(axis=0) if found.any() else None
-
-    def score(self, text: str | None) -> float:
-        words = find_letters((text or "").lower())
-        memory = remembered(self, lambda: WordVectors(self.word_vector, self.vectors.shape[1]))
-        outputs = memory.total(words) / max(len(words), 1) @ self.layer + self.bias
-        return float(1 / (1 + np.exp(np.clip(outputs[0] - outputs[1], -500, 500))))
+    def score(self, texts: list[str | None]) -> np.ndarray:
+        words = [find_letters((text or "").lower()) for text in texts]
+        memory = remembered(self, lambda: _WordMemory(self))
+        memory.learn(set(chain.from_iterable(words)))
+        bounds = np.append(0, np.cumsum([len(some) for some in words]))
+        places = np.fromiter(map(memory.__getitem__, chain.from_iterable(words)), np.int64, bounds[-1])
+        means = _sums(memory.rows[places], bounds) / np.maximum(np.diff(bounds), 1)[:, None]
+        outputs = means @ self.layer + self.bias
+        return 1 / (1 + np.exp(np.clip(outputs[:, 0] - outputs[:, 1], -500, 500)))
 
 
 @releasing
@@ -112,22 +153,29 @@ def _trained(place: np.ndarray, weights: np.ndarray, examples: pa.Table) -> Toxi
     owner = np.repeat(np.arange(len(labels), dtype=np.int64), pc.list_value_length(lists).to_numpy())
     share = examples.column("shares").combine_chunks().flatten().to_numpy().astype(np.float64)
     coded = lists.flatten().dictionary_encode()
-    word, known = coded.indices.to_numpy().astype(np.int64), [place[subwords(text)] for text in each(coded.dictionary)]
-    holder, number = np.repeat(np.arange(len(known)), [len(found) for found in known]), np.concatenate(known).astype(np.int64)
-    there = number > 0
-    holder, number = holder[there], number[there]
+    word, count = coded.indices.to_numpy(), len(coded.dictionary)
+    numbers, lengths = [], []
+    for start in range(0, count, 20_000):
+        found, bounds = subwords(coded.dictionary.slice(start, 20_000).to_pylist())
+        found = place[found]
+        lengths.append(_sums(found > 0, bounds).astype(np.int64))
+        numbers.append(found[found > 0])
+    number, bounds = np.concatenate(numbers), np.append(0, np.cumsum(np.concatenate(lengths)))
+    numbers.clear()
+    holder = np.repeat(np.arange(count, dtype=np.int32), np.diff(bounds))[np.argsort(number, kind="stable")]  # the words of each subword
+    ends = np.append(0, np.cumsum(np.bincount(number, minlength=len(weights))))
 
     random = np.random.default_rng(7)
-    size, scale = len(weights), (SCALE * np.abs(weights)[:, None]).astype(np.float32)
+    scale = (SCALE * np.abs(weights)[:, None]).astype(np.float32)
     layer = random.normal(0, 0.3, (WIDTH, 2)).astype(np.float32)
     side = layer[:, 1] - layer[:, 0]
     held = [(np.sign(weights)[:, None] * 0.1 * side / (side @ side)).astype(np.float32), layer, np.log(np.bincount(labels, minlength=2) / len(labels) + 1e-3)]
     means, squares = [np.zeros_like(w) for w in held], [np.zeros_like(w) for w in held]
     for step in range(1, STEPS + 1):
         effect = (held[0] * scale) @ (held[1][:, 1] - held[1][:, 0])
-        outputs = np.bincount(owner, share * np.bincount(holder, effect[number], len(known))[word], len(labels)) + held[2][1] - held[2][0]
+        outputs = np.bincount(owner, share * _picked_sums(effect, number, bounds)[word], len(labels)) + held[2][1] - held[2][0]
         error = (1 / (1 + np.exp(-np.clip(outputs, -500, 500))) - labels) / len(labels)
-        slope = np.bincount(number, np.bincount(word, share * error[owner], len(known))[holder], size).astype(np.float32)[:, None] * scale
+        slope = _picked_sums(np.bincount(word, share * error[owner], count), holder, ends).astype(np.float32)[:, None] * scale
         both = np.array([[-1, 1]], dtype=np.float32)
         slopes = [slope @ (both @ held[1].T) + 1e-5 * held[0], held[0].T @ slope @ both + 1e-4 * held[1], error.sum() * both[0]]
         for values, change, mean, square in zip(held, slopes, means, squares):
@@ -158,5 +206,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array([shared.value.score(text) for text in each(texts)], pa.float64())
+        parts = [shared.value.score(texts.slice(start, 64).to_pylist()) for start in range(0, len(texts), 64)]
+        return pa.array(np.concatenate([np.empty(0), *parts]))
     return docs.withColumn("score", F.arrow_udf(score, "double")("text"))
