@@ -138,6 +138,23 @@ def fitted_q_iteration(transitions: DataFrame, sweeps: int = 20, gamma: float =
                            "state int, action int, rows long, q double"))
 
 
+# Stands for a policy learned just now, beside stored ones; no logged policy has this id.
+LEARNED_POLICY = -(1 << 62)
+
+
+def best_actions(table: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """The best action of each lake state in a pooled Q-table of at most 64 cells.
+
+    Cells that were never seen count as 0.  Values within ``tolerance`` of the
+    largest tie, and the lowest of these actions wins.
+    """
+    q = np.zeros((LAKE_STATES, LAKE_ACTIONS))
+    for row in table.select("state", "action", "q").collect():
+        q[row["state"], row["action"]] = row["q"]
+    best = (q >= q.max(axis=1, keepdims=True) - tolerance).argmax(axis=1)
+    return table.sparkSession.createDataFrame([(state, int(action)) for state, action in enumerate(best)], "state int, action int")
+
+
 def _evaluate(pdf: pd.DataFrame, starts: np.ndarray, iterations: int) -> pd.DataFrame:
     s = pdf["state"].to_numpy()
     s1 = pdf["next_state"].to_numpy()

@@ -287,6 +287,27 @@ def evaluate_greedy_policy(spark: SparkSession, data_dir: str) -> DataFrame:
                                          episodes.start_state_counts(tr))
 
 
+def lake_policy_backtest_job(spark: SparkSession, data_dir: str, cutoff: str = "2026-02-15T00:00:00Z", store: str | None = None) -> DataFrame:
+    """Learn a lake policy from episodes that began before ``cutoff`` and compare it
+    with every stored policy on the later ones.  The learned Q-table becomes a new
+    version in ``store``."""
+    out = work_dir(spark, "lake_policy_backtest_job")
+    clean = step_log.ingest_step_log(spark, data_dir, f"{out}/ingest")
+    lake = materialize(episodes.build_transitions(clean).filter("env = 'lake'"))
+    began = (lake.filter("step = 0").select("run_id", "episode", "t").join(clean.select("run_id", "t", "logged_at"), ["run_id", "t"])
+             .select("run_id", "episode", (F.col("logged_at") < F.lit(cutoff).cast("timestamp")).alias("older")))
+    parted = lake.join(began, ["run_id", "episode"])
+    older, newer = parted.filter("older"), parted.filter("not older")
+
+    store = store or f"{out}/qtables"
+    version = params.save_table(spark, store, "qtable", values.fitted_q_iteration(older, sweeps=20, gamma=0.99))
+    learned = values.best_actions(params.load_table(spark, store, "qtable", version))
+    known = _action_values(spark, data_dir).union(learned.select(F.lit(values.LEARNED_POLICY), "state", "action", F.lit(1.0)))
+    judged = values.evaluate_greedy_policy(newer, known, episodes.start_state_counts(newer))
+    name = F.when(F.col("policy_id") == values.LEARNED_POLICY, "learned").otherwise(F.col("policy_id").cast("string"))
+    return judged.select(name.alias("policy"), "value", "coverage")
+
+
 def lake_q_learning_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest, build transitions, learn one Q-table per lake run, store it and
     report per-run rewards."""

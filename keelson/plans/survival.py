@@ -58,6 +58,11 @@ def passenger_features_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.features_ordinal(passengers.passengers(spark, data_dir))
 
 
+def passenger_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every model feature moved from the labelled passengers to those to score."""
+    return metrics.feature_drift(passenger_features_onehot(spark, data_dir), len(feat.ONE_HOT_SLOTS))
+
+
 def rule_baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Females survive: one row per current test passenger."""
     cur = passengers.current_passengers(read_table(spark, data_dir, "passenger_test")

@@ -117,3 +117,10 @@ CONTIGUOUS_BATCHES_PASSENGERS = _CURRENT + """
 SELECT passenger_id,
        CAST(CASE WHEN n < 10 THEN 9 ELSE least(floor(r / (n // 10)), 9) END AS INTEGER) AS batch
 FROM t"""
+
+PASSENGER_DRIFT_REPORT = "WITH encoded AS (" + PASSENGER_FEATURES_ONEHOT + """),
+slots AS (SELECT source, unnest(range(1, 15)) AS slot, unnest(features) AS v FROM encoded)
+SELECT CAST(s.range AS INTEGER) AS slot, avg(v) FILTER (source = 'train') AS train_mean, avg(v) FILTER (source = 'test') AS test_mean,
+  CASE WHEN min(v) FILTER (source = 'train') < max(v) FILTER (source = 'train')
+    THEN (avg(v) FILTER (source = 'test') - avg(v) FILTER (source = 'train')) / stddev_pop(v) FILTER (source = 'train') END AS shift
+FROM range(1, 15) s LEFT JOIN slots ON slots.slot = s.range GROUP BY s.range"""
