@@ -50,8 +50,8 @@ def _find_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             place, first, last = anchors(grams, np.cumsum(change, dtype=np.int8) > 0, REACH)
             text = np.searchsorted(piece.bounds, place, "right") - 1
             begin = piece.bounds[text]
-            yield batch(gram=grams[place].view(np.int64), text_a=keys[0][piece.first + text], text_b=keys[1][piece.first + text],
-                        place=(place - begin).astype(np.int32), first=(first - begin).astype(np.int32), last=(last - begin).astype(np.int32))
+            packed = (place - begin) << 16 | (place - first) << 8 | (last - first)  # both differences are below REACH
+            yield batch(gram=grams[place].view(np.int64), text_a=keys[0][piece.first + text], text_b=keys[1][piece.first + text], packed=packed)
 
 
 def _fragments(texts: DataFrame) -> DataFrame:
@@ -148,9 +148,12 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     kept_text, but counts as kept bytes.
     """
     documents = keyed(docs)
-    found = documents.mapInArrow(_find_grams, "gram long, text_a long, text_b long, place int, first int, last int")
-    grams = repeated(found, F.xxhash64(*TEXT_KEY, "place")).withColumn("step", F.expr(f"cast(greatest(1, least({REACH}, {REACH * CROWD} div many)) as int)"))
-    texts = stored(with_text(documents, grams, "gram", "place", "first", "last", "step", "many"))
+    found = documents.mapInArrow(_find_grams, "gram long, text_a long, text_b long, packed long")
+    place = F.shiftright("packed", 16).cast("int")
+    first = place - F.expr("cast(packed div 256 % 256 as int)")
+    grams = (repeated(found, F.xxhash64(*TEXT_KEY, place)).withColumns({"place": place, "first": first, "last": first + F.expr("cast(packed % 256 as int)")})
+             .withColumn("step", F.expr(f"cast(greatest(1, least({REACH}, {REACH * CROWD} div many)) as int)")))
+    texts = stored(with_text(documents, grams, "gram", "place", "first", "last", "step", "many"), compression="zstd")
     meetings = _fragments(texts).repartition("meeting").sortWithinPartitions("meeting")
     spans = (meetings.mapInArrow(_judge_blocks, "text_a long, text_b long, start int, stop int")
              .groupBy(*TEXT_KEY).agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
