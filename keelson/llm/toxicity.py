@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelson.llm.text import U64, Hashes, each, mix, releasing, remembered
+from keelson.llm.text import U64, Hashes, each, mix, release_memory, releasing, remembered
 from keelson.llm.word_scores import find_letters, labelled_texts
 
 # Labelled documents to learn from, and the longest text among them in bytes.
@@ -39,8 +39,8 @@ LEAST_DOCUMENTS = 5
 GRAMS = range(3, 7)
 # Words whose vectors a worker remembers.
 MOST_WORDS = 200_000
-# Subwords that a step of the training looks at together.
-PICKED_AT_ONCE = 1 << 18
+# Subwords or words that the training looks at together.
+MEMBERS_AT_ONCE = 1 << 19
 WIDTH = 8
 # Shares of a text are small, so they are scaled up.
 SCALE = 10.0
@@ -71,14 +71,33 @@ def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums[bounds[1:]] - sums[bounds[:-1]]
 
 
-def _picked_sums(values: np.ndarray, picked: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The sum of ``values[picked]`` over each stretch; only some of it is held at a time."""
-    result, first = np.empty(len(bounds) - 1), 0
-    while first < len(result):
-        last = max(int(np.searchsorted(bounds, bounds[first] + PICKED_AT_ONCE, "right")) - 1, first + 1)
-        result[first:last] = _sums(values[picked[bounds[first]:bounds[last]]], bounds[first:last + 1] - bounds[first])
+def _stretches(bounds: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Runs of groups that together have about as many members as a step looks at."""
+    first = 0
+    while first < len(bounds) - 1:
+        last = max(int(np.searchsorted(bounds, bounds[first] + MEMBERS_AT_ONCE, "right")) - 1, first + 1)
+        yield first, last
         first = last
-    return result
+
+
+def _gathered(values: np.ndarray, members: np.ndarray, bounds: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+    """For each group, the weighted sum of its members' values."""
+    sums = [np.empty(0)]
+    for first, last in _stretches(bounds):
+        here = slice(bounds[first], bounds[last])
+        found = values[members[here]] if weights is None else values[members[here]] * weights[here]
+        sums.append(_sums(found, bounds[first:last + 1] - bounds[first]))
+    return np.concatenate(sums)
+
+
+def _scattered(values: np.ndarray, members: np.ndarray, bounds: np.ndarray, size: int, weights: np.ndarray | None = None) -> np.ndarray:
+    """For each member, the weighted sum of the values of its groups."""
+    sums = np.zeros(size)
+    for first, last in _stretches(bounds):
+        here = slice(bounds[first], bounds[last])
+        found = np.repeat(values[first:last], np.diff(bounds[first:last + 1]))
+        sums += np.bincount(members[here], found if weights is None else found * weights[here], size)
+    return sums
 
 
 @releasing
@@ -150,8 +169,8 @@ def _trained(place: np.ndarray, weights: np.ndarray, examples: pa.Table) -> Toxi
     """
     labels = examples.column("label").to_numpy()
     lists = examples.column("words").combine_chunks()
-    owner = np.repeat(np.arange(len(labels), dtype=np.int64), pc.list_value_length(lists).to_numpy())
-    share = examples.column("shares").combine_chunks().flatten().to_numpy().astype(np.float64)
+    texts = np.append(0, np.cumsum(pc.list_value_length(lists).to_numpy(), dtype=np.int64))
+    share = examples.column("shares").combine_chunks().flatten().to_numpy()
     coded = lists.flatten().dictionary_encode()
     word, count = coded.indices.to_numpy(), len(coded.dictionary)
     numbers, lengths = [], []
@@ -161,9 +180,6 @@ def _trained(place: np.ndarray, weights: np.ndarray, examples: pa.Table) -> Toxi
         lengths.append(_sums(found > 0, bounds).astype(np.int64))
         numbers.append(found[found > 0])
     number, bounds = np.concatenate(numbers), np.append(0, np.cumsum(np.concatenate(lengths)))
-    numbers.clear()
-    holder = np.repeat(np.arange(count, dtype=np.int32), np.diff(bounds))[np.argsort(number, kind="stable")]  # the words of each subword
-    ends = np.append(0, np.cumsum(np.bincount(number, minlength=len(weights))))
 
     random = np.random.default_rng(7)
     scale = (SCALE * np.abs(weights)[:, None]).astype(np.float32)
@@ -173,9 +189,9 @@ def _trained(place: np.ndarray, weights: np.ndarray, examples: pa.Table) -> Toxi
     means, squares = [np.zeros_like(w) for w in held], [np.zeros_like(w) for w in held]
     for step in range(1, STEPS + 1):
         effect = (held[0] * scale) @ (held[1][:, 1] - held[1][:, 0])
-        outputs = np.bincount(owner, share * _picked_sums(effect, number, bounds)[word], len(labels)) + held[2][1] - held[2][0]
+        outputs = _gathered(_gathered(effect, number, bounds), word, texts, share) + held[2][1] - held[2][0]
         error = (1 / (1 + np.exp(-np.clip(outputs, -500, 500))) - labels) / len(labels)
-        slope = _picked_sums(np.bincount(word, share * error[owner], count), holder, ends).astype(np.float32)[:, None] * scale
+        slope = _scattered(_scattered(error, word, texts, count, share), number, bounds, len(weights)).astype(np.float32)[:, None] * scale
         both = np.array([[-1, 1]], dtype=np.float32)
         slopes = [slope @ (both @ held[1].T) + 1e-5 * held[0], held[0].T @ slope @ both + 1e-4 * held[1], error.sum() * both[0]]
         for values, change, mean, square in zip(held, slopes, means, squares):
@@ -198,7 +214,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         return ToxicityModel(place, np.zeros((1, WIDTH)), np.zeros((WIDTH, 2)), np.array([0.0, -500.0]))
     place[counts.column("subword").to_numpy()] = np.arange(1, len(counts) + 1)
     clean, toxic = ((counts.column(name).to_numpy() + 1) / (size + 2) for name, size in zip(("clean", "toxic"), sizes))
-    return _trained(place, np.append(0, np.log(toxic / clean)), examples)
+    model = _trained(place, np.append(0, np.log(toxic / clean)), examples)
+    del examples
+    release_memory()
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
