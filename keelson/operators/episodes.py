@@ -10,15 +10,18 @@ summaries) and per-episode totals are hash aggregations.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.operators.ordered import DEFAULT_BLOCK, linear_recurrence, prefix_sums
 from keelson.session import materialize
+from keelson.sources.step_log import reason_column
 
 TRANSITION_COLUMNS = ["run_id", "t", "env", "policy_id", "episode", "step", "state", "obs",
                       "action", "action_prob", "reward", "next_state", "next_obs", "done"]
 
+DAY_MICROS = 86_400_000_000
+
 # Default step caps per environment.
 MAX_STEPS = {"lake": 99, "pole": 999}
 
@@ -266,13 +269,43 @@ def state_action_visit_counts(transitions: DataFrame, env: str = "lake") -> Data
         (F.sum("_r") / F.sum("_n")).alias("mean_reward"))
 
 
+def _utc_day(time: str) -> Column:
+    """Whole days since 1970 in UTC, whatever the session's time zone."""
+    micros = F.unix_micros(time)
+    return F.floor((micros - F.pmod(micros, F.lit(DAY_MICROS))) / F.lit(DAY_MICROS)).cast("int")
+
+
+def reward_restatement_report(raw_steps: DataFrame) -> DataFrame:
+    """Each run's daily steps and reward as first known at the day's end, and as they stand now.
+
+    A record speaks for its step at the end of the day (UTC) it was logged on if it
+    had arrived by then and its successor had not; the last record speaks for it now.
+    So each step's few versions are looked at once, whatever the number of days.
+    Copies of a record are dropped first, where they are still spread over all tasks.
+    """
+    records = raw_steps.select("run_id", "t", "ingested_at", "step_id", "reward", _utc_day("logged_at").alias("_day"),
+                               reason_column().isNull().alias("_valid"))
+    records = records.dropDuplicates(["run_id", "t", "ingested_at", "step_id"])
+    versions = Window.partitionBy("run_id", "t").orderBy("ingested_at", "step_id")
+    day_end = (F.col("_day").cast("long") + 1) * F.lit(DAY_MICROS)
+    arrived = F.unix_micros("ingested_at") < day_end
+    last = F.lead(F.lit(True)).over(versions).isNull()
+    replaced_in_time = F.coalesce(F.lead(F.unix_micros("ingested_at")).over(versions) < day_end, F.lit(False))
+    spoken = (records.withColumn("_first", arrived & ~replaced_in_time).withColumn("_final", last)
+              .filter(F.col("_valid") & F.col("_day").isNotNull() & (F.col("_first") | F.col("_final"))))
+
+    def total(state: str) -> Column:
+        return F.sum(F.when(F.col(state), F.col("reward")).otherwise(F.lit(0.0)))
+
+    return (spoken.groupBy("run_id", F.date_from_unix_date("_day").alias("day"))
+            .agg(F.count_if("_first").alias("first_steps"), total("_first").alias("first_reward"),
+                 F.count_if("_final").alias("final_steps"), total("_final").alias("final_reward")))
+
+
 def late_arrival_report(raw_steps: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     """Per UTC day of step time: delivered records, late ones, worst delay."""
     delay = (F.unix_micros("ingested_at") - F.unix_micros("logged_at")) / F.lit(1e6)
-    # Whole days since 1970 in UTC, whatever the session's time zone.
-    micros = F.unix_micros("logged_at")
-    day = F.date_from_unix_date(F.floor((micros - F.pmod(micros, F.lit(86_400_000_000))) / F.lit(86_400_000_000)).cast("int"))
-    return (raw_steps.select(day.alias("day"), delay.alias("_d"))
+    return (raw_steps.select(F.date_from_unix_date(_utc_day("logged_at")).alias("day"), delay.alias("_d"))
             .groupBy("day").agg(
                 F.count(F.lit(1)).alias("records"),
                 F.count(F.when(F.col("_d") > late_after_seconds, 1)).alias("late_records"),

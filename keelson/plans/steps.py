@@ -87,6 +87,11 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return episodes.late_arrival_report(read_table(spark, data_dir, "step_log"))
 
 
+def reward_restatement_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late arrivals and corrections changed each run's daily reward."""
+    return episodes.reward_restatement_report(read_table(spark, data_dir, "step_log"))
+
+
 # ---------------------------------------------------------------- transitions, episodes
 
 def build_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

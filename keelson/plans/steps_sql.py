@@ -6,10 +6,8 @@ views: ``win`` (winning record per run step, with its reason), ``clean``
 (valid winners), ``tr`` (transitions) and ``ep`` (episode summaries).
 """
 
-_TRANSITIONS = """
-WITH win AS (
-  SELECT * EXCLUDE (info, reason), reason FROM (
-    SELECT *, CASE
+# The first rule that a record breaks.
+_REASON = """CASE
       WHEN reward IS NULL THEN 'reward'
       WHEN action IS NULL OR action < 0
            OR coalesce(action >= CASE env WHEN 'lake' THEN 4 WHEN 'pole' THEN 2 END, true)
@@ -17,7 +15,12 @@ WITH win AS (
       WHEN env = 'lake' AND (state IS NULL OR state < 0 OR state > 15) THEN 'state'
       WHEN env = 'pole' AND (obs IS NULL OR len(obs) <> 4
                              OR len(list_filter(obs, lambda x: isnan(x))) > 0) THEN 'obs'
-    END AS reason
+    END"""
+
+_TRANSITIONS = """
+WITH win AS (
+  SELECT * EXCLUDE (info, reason), reason FROM (
+    SELECT *, """ + _REASON + """ AS reason
     FROM step_log
     QUALIFY row_number() OVER (PARTITION BY run_id, t ORDER BY ingested_at DESC, step_id DESC) = 1)),
 clean AS (SELECT * EXCLUDE (reason) FROM win WHERE reason IS NULL),
@@ -69,6 +72,25 @@ FROM ep GROUP BY run_id"""
 START_STATE_COUNTS = _TRANSITIONS + """
 SELECT state, count(*) AS starts FROM tr WHERE env = 'lake' AND step = 0 GROUP BY state"""
 
+REWARD_RESTATEMENT_REPORT = """
+WITH records AS (
+  SELECT *, CAST(timezone('UTC', logged_at) AS DATE) AS day, """ + _REASON + """ AS broken FROM step_log),
+days AS (SELECT DISTINCT day FROM records WHERE day IS NOT NULL),
+known AS (
+  SELECT r.*, d.day AS as_of FROM days d JOIN records r
+    ON epoch_us(r.ingested_at) < epoch_us(CAST(d.day AS TIMESTAMP)) + 86400000000
+  QUALIFY row_number() OVER (PARTITION BY d.day, run_id, t ORDER BY ingested_at DESC, step_id DESC) = 1),
+final AS (
+  SELECT * FROM records
+  QUALIFY row_number() OVER (PARTITION BY run_id, t ORDER BY ingested_at DESC, step_id DESC) = 1),
+states AS (
+  SELECT run_id, day, 1 AS f, reward AS fr, 0 AS l, 0.0 AS lr FROM known WHERE day = as_of AND broken IS NULL
+  UNION ALL
+  SELECT run_id, day, 0, 0.0, 1, reward FROM final WHERE day IS NOT NULL AND broken IS NULL)
+SELECT run_id, day, CAST(sum(f) AS BIGINT) AS first_steps, sum(fr) AS first_reward,
+       CAST(sum(l) AS BIGINT) AS final_steps, sum(lr) AS final_reward
+FROM states GROUP BY run_id, day"""
+
 LATE_ARRIVAL_REPORT = """
 SELECT CAST(timezone('UTC', logged_at) AS DATE) AS day, count(*) AS records,
   count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(logged_at) > 3600000000)

@@ -10,23 +10,26 @@ from __future__ import annotations
 
 import json
 import logging
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import (LinearSVC, MultilayerPerceptronClassifier,
                                        RandomForestClassifier)
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.util import inheritable_thread_target
 
 from keelson.functions import dense_net as dn
 from keelson.operators import features as feat
 from keelson.operators import metrics, splits
 from keelson.operators.training import predict_classes
-from keelson.session import work_dir
+from keelson.session import materialize, work_dir
 from keelson.sources import csv_io, params, passengers
-from keelson.sources.tables import read_table, write_table
+from keelson.sources.tables import read_table, write_and_reload, write_table
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +39,7 @@ REPORTS: dict[str, dict] = {}
 PREDICTION_SCHEMA = T.StructType([T.StructField("passenger_id", T.LongType()),
                                   T.StructField("survived", T.IntegerType())])
 SPLIT_SEED = 42
+ROWS_PER_FIT_TASK = 200_000
 
 
 # ---------------------------------------------------------------- ingest and rules
@@ -205,6 +209,43 @@ def survival_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
                             "error_rate")
 
 
+def survival_out_of_fold_job(spark: SparkSession, data_dir: str, folds: int = 10, at_once: int = 4) -> DataFrame:
+    """A survival probability for each labelled passenger, from a forest that never saw them.
+
+    Passengers are cut into ``folds`` slices by id.  Each slice is scored by a forest
+    fitted on all others; ``at_once`` forests are fitted side by side.  With fewer
+    passengers than folds there is nothing to fit on, and the probabilities are null.
+    Error rates by fold and overall are reported like those of the other jobs.
+    """
+    out = work_dir(spark, "survival_out_of_fold_job")
+    clean = passengers.ingest_passengers(spark, data_dir, f"{out}/ingest").filter(F.col("source") == "train")
+    # Both classes are named, so that a forest which saw only one still gives two probabilities.
+    label = F.col("label").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "vals": ["0", "1"]}})
+    encoded = _with_vector(feat.features_one_hot(clean), True).select("passenger_id", label, "vec")
+    rows = encoded.count()
+    # A forest draws its rows by partition and place, so both are fixed.
+    table = materialize(splits.contiguous_batches(encoded, "passenger_id", folds)
+                        .repartition(1 + rows // ROWS_PER_FIT_TASK, "passenger_id").sortWithinPartitions("passenger_id"))
+    result = ["passenger_id", F.col("batch").alias("fold"), F.col("label").cast("int").alias("survived")]
+
+    def scored(fold: int) -> DataFrame:
+        model = forest().fit(table.filter(F.col("batch") != fold))
+        chance = vector_to_array("probability")[1]
+        return model.transform(table.filter(F.col("batch") == fold)).select(
+            *result, chance.alias("probability"), (chance > 0.5).cast("int").alias("prediction"))
+
+    if rows < folds:
+        return table.select(*result, F.lit(None).cast("double").alias("probability"), F.lit(None).cast("int").alias("prediction"))
+    with ThreadPoolExecutor(at_once) as pool:
+        parts = list(pool.map(inheritable_thread_target(spark)(scored), range(folds)))
+    scores = write_and_reload(reduce(DataFrame.union, parts), f"{out}/scores")
+    wrong = F.avg((F.col("prediction") != F.col("survived")).cast("double")).alias("error_rate")
+    by_fold = {f"error_rate_fold_{row['fold']}": row["error_rate"] for row in scores.groupBy("fold").agg(wrong).orderBy("fold").collect()}
+    brier = F.avg(F.pow(F.col("probability") - F.col("survived"), 2)).alias("squared_error")
+    report(spark, out, "survival_out_of_fold_job", scores.agg(wrong, brier).first().asDict() | by_fold)
+    return scores
+
+
 def survival_svm_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out, fit, hold, test = _prepared(spark, data_dir, "survival_svm_job")
     return _score_and_write(spark, linear_svm().fit(fit), hold, test, out, "survival_svm_job",

@@ -34,10 +34,9 @@ def _headers(lines: DataFrame) -> DataFrame:
         F.slice("_h", 3, N_CLASSES).alias("class_names"))
 
 
-def _checked(lines: DataFrame) -> DataFrame:
-    body = lines.filter(F.col("line_no") > 0).select(
-        "file_id", "file_name", "line_no", "line", _stripped().alias("_text"))
-    fields = F.split("_text", ",")
+def _judged(lines: DataFrame) -> DataFrame:
+    """Each line with its fields and, unless it is a valid example, the reason."""
+    fields = F.col("_fields")
     nums = [F.element_at(fields, i) for i in range(1, WIDTH + 1)]
     cls = F.element_at(fields, WIDTH + 1)
     blank = F.trim(F.col("_text")) == ""
@@ -48,7 +47,37 @@ def _checked(lines: DataFrame) -> DataFrame:
     reason = (F.when(blank, F.lit("blank"))
                .when(F.size(fields) != WIDTH + 1, F.lit("field_count"))
                .when(~ok, F.lit("bad_value")))
-    return body.withColumn("_fields", fields).withColumn("reason", reason)
+    return (lines.withColumn("_text", _stripped()).withColumn("_fields", F.split("_text", ","))
+            .withColumn("reason", reason))
+
+
+def _checked(lines: DataFrame) -> DataFrame:
+    return _judged(lines.filter(F.col("line_no") > 0).select("file_id", "file_name", "line_no", "line"))
+
+
+def _split(name: str) -> Column:
+    return F.when(F.col(name).contains("test"), F.lit("test")).otherwise(F.lit("training"))
+
+
+def _measurements() -> Column:
+    return F.array(*[F.element_at("_fields", i).cast("float") for i in range(1, WIDTH + 1)])
+
+
+def lines_to_score(lines: DataFrame) -> DataFrame:
+    """Lines of counted files, made ready for a classifier in one pass.
+
+    Takes path, line_no and line.  ``reason`` is null for valid examples only, and
+    all other lines have zeros as features, so that they need no scan of their own.
+    ``declared`` is the header's row count, on the header line.
+    """
+    header = F.col("line_no") == 0
+    judged = _judged(lines).withColumn("reason", F.when(header, F.lit("header")).otherwise(F.col("reason")))
+    valid = F.col("reason").isNull()
+    return judged.select(
+        "path", "line_no", "line", "reason", _split("path").alias("split"),
+        F.when(header, F.element_at("_fields", 1).try_cast("long")).alias("declared"),
+        F.when(valid, _measurements()).otherwise(F.array_repeat(F.lit(0.0), WIDTH)).cast("array<double>").alias("features"),
+        F.when(valid, F.element_at("_fields", WIDTH + 1).cast("int")).alias("label"))
 
 
 def parse_flowers(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -63,10 +92,8 @@ def parse_flowers(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     label = F.element_at("_fields", WIDTH + 1).cast("int")
     examples = valid.select(
         "file_id", "line_no",
-        F.when(F.col("file_name").contains("test"), F.lit("test"))
-         .otherwise(F.lit("training")).alias("split"),
-        F.array(*[F.element_at("_fields", i).cast("float") for i in range(1, WIDTH + 1)])
-         .alias("features"),
+        _split("file_name").alias("split"),
+        _measurements().alias("features"),
         label.alias("label"),
         F.element_at("class_names", label + 1).alias("class_name"))
     quarantine = (checked.filter(F.col("reason").isNotNull() & (F.col("reason") != "blank"))
