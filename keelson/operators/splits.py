@@ -91,7 +91,9 @@ def _order_buckets(df: DataFrame, col: str, buckets: int) -> list[float]:
     if buckets <= 1:
         return [float("-inf"), float("inf")]
     qs = [i / buckets for i in range(1, buckets)]
-    cuts = sorted(set(v for v in df.approxQuantile(col, qs, 0.001) if v is not None))
+    # Cuts may be off by a quarter of a bucket, so that buckets stay even however many there are.
+    error = min(0.001, 0.25 / buckets)
+    cuts = sorted(set(v for v in df.approxQuantile(col, qs, error) if v is not None))
     splits = [float("-inf"), *[float(c) for c in cuts], float("inf")]
     return splits
 

@@ -156,11 +156,11 @@ def test_matmul_example_and_brute_force(spark):
     rng = np.random.default_rng(0)
     a = np.where(rng.random((30, 20)) < 0.2, rng.integers(-3, 4, (30, 20)), 0).astype(float)
     b = np.where(rng.random((20, 25)) < 0.2, rng.integers(-3, 4, (20, 25)), 0).astype(float)
-    b[0, :] = rng.integers(1, 4, 25)      # a dense (hot) inner index, joined with salts
+    b[0, :] = rng.integers(1, 4, 25)      # a dense inner index, dealt out on a grid
     rows = [(1, int(i), int(j), float(a[i, j])) for i, j in zip(*np.nonzero(a))]
     rows += [(2, int(i), int(j), float(b[i, j])) for i, j in zip(*np.nonzero(b))]
     ent = spark.createDataFrame(rows, "matrix_id long, i int, j int, value double")
-    prod = matrices.matmul(matrices.matrix(ent, 1), matrices.matrix(ent, 2), hot_factor=2.0)
+    prod = matrices.matmul(matrices.matrix(ent, 1), matrices.matrix(ent, 2), cells=4)
     dense = a @ b
     reach = (a != 0).astype(int) @ (b != 0).astype(int)
     got = {(r["i"], r["j"]): r["value"] for r in prod.collect()}
