@@ -25,6 +25,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.llm.columns import adds
 from keelson.llm.text import each, remembered
 
 WORDS_REMEMBERED = 200_000
@@ -137,6 +138,7 @@ def decoded(spark: SparkSession, ids: Column | str, tokenizer_file: str) -> Colu
     return F.arrow_udf(texts, "string")(ids)
 
 
+@adds("n_tokens", "ids_sha256", "decoded_sha256")
 def token_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Every document with n_tokens, ids_sha256 and decoded_sha256.
 
@@ -154,4 +156,4 @@ def token_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(strings, pa.string())],
                                           ["n_tokens", "ids_sha256", "decoded_sha256"])
     found = F.arrow_udf(digests, "struct<n_tokens: long, ids_sha256: string, decoded_sha256: string>")
-    return docs.withColumn("tokens", found("text")).select(*docs.columns, "tokens.*")
+    return docs.withColumn("tokens", found("text")).select("*", "tokens.*")

@@ -6,8 +6,8 @@ All windows are searched backwards in it at once, and their occurrences are
 marked in the texts.  Words that no item contains can't be part of a match, so
 the index holds them as separators only.
 
-The benchmark is sent to the executors in blocks of bounded size, and every
-text is searched for every block.
+The benchmark is sent to the executors in blocks of bounded size, one after the
+other.  Every distinct text is searched for every block.
 
 Defined results: a null text has no words, and an item without words no window.
 Items without an id hit texts, but are not listed.  Repeated items count once.
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +25,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelson.llm.columns import adds
 from keelson.llm.fm_index import FmIndex
-from keelson.llm.repeats import expand
+from keelson.llm.repeats import TEXT_KEY, expand, keyed
+from keelson.llm.storage import stored
 from keelson.llm.text import LOWER, PLAIN, find_words, pieces, release_memory, word_hashes
 
 WINDOW = 10
-BLOCK_BYTES = 32 << 20
+# The windows of a block take about 40 times its size while they are sorted.
+BLOCK_BYTES = 4 << 20
 SHARD_BYTES = 2 << 20
 HITS = "struct<n_words: long, hits: array<struct<word: int, start: int, stop: int>>, items: array<long>>"
 
@@ -53,12 +57,14 @@ def benchmark_windows(items: pa.Table) -> Windows:
     data = LOWER[piece.data]
     words = find_words(data, piece.bounds, PLAIN)
     vocabulary, codes = np.unique(word_hashes(data, words), return_inverse=True)
+    codes = codes.astype(np.int32)
     sizes = np.diff(words.bounds)
     short = np.flatnonzero((sizes > 0) & (sizes < WINDOW))
     starts = np.concatenate([np.flatnonzero(words.room(WINDOW)), words.bounds[short]])
     lengths = np.concatenate([np.full(len(starts) - len(short), WINDOW), sizes[short]])
-    padded = np.append(codes + 1, np.zeros(WINDOW, dtype=np.int64))
-    patterns = np.where(np.arange(WINDOW) < lengths[:, None], padded[starts[:, None] + np.arange(WINDOW)], 0)
+    padded = np.append(codes + 1, np.zeros(WINDOW, dtype=np.int32))
+    patterns = np.lib.stride_tricks.sliding_window_view(padded, WINDOW)[starts]
+    patterns[np.arange(WINDOW) >= lengths[:, None]] = 0
     owner = np.searchsorted(words.bounds, starts, "right") - 1
     patterns, same = np.unique(patterns, axis=0, return_inverse=True)
     same = same.ravel()
@@ -140,6 +146,23 @@ def _cut(texts: pa.Array, hits: pa.Array) -> pa.Array:
     return pc.replace_with_mask(texts, marked, pa.array(result, texts.type))
 
 
+def _search_blocks(docs: DataFrame, items: DataFrame, blocks: int) -> DataFrame:
+    """Every document with n_words, hits and items, from one pass over the texts for each block."""
+    texts, passes = stored(keyed(docs).groupBy(*TEXT_KEY).agg(F.first("text").alias("text"))), []
+    for block in range(blocks):
+        windows = docs.sparkSession.sparkContext.broadcast(benchmark_windows(items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()))
+        # Spark runs a function that may vary only once, also where a filter reads its result.
+        search = F.arrow_udf(lambda some, windows=windows: _search(windows.value)(some), HITS).asNondeterministic()
+        found = texts.select(*TEXT_KEY, search("text").alias("found")).filter(F.lit(block == 0) | (F.size("found.hits") > 0))
+        passes.append(stored(found.select(*TEXT_KEY, "found.*")))
+        windows.destroy()
+    merged = (reduce(DataFrame.union, passes).groupBy(*TEXT_KEY)
+              .agg(F.max("n_words").alias("n_words"), *[F.flatten(F.collect_list(name)).alias(name) for name in ("hits", "items")]))
+    own = F.coalesce("text", F.lit(""))
+    return docs.withColumns({"text_a": F.xxhash64(own), "text_b": F.xxhash64(F.lit("second"), own)}).join(merged, TEXT_KEY)
+
+
+@adds("n_words", "n_hit", "hit_items", "clean_text")
 def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Every document with what benchmark windows hit in it.
 
@@ -147,18 +170,11 @@ def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFram
     without order) and clean_text, the text without those words.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text")
-    size = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
-    blocks, found = size // BLOCK_BYTES + 1, []
-    context = docs.sparkSession.sparkContext
-    for block in range(blocks):
-        part = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block) if blocks > 1 else items
-        windows = context.broadcast(benchmark_windows(part.toArrow()))
-        found.append(F.arrow_udf(lambda texts, windows=windows: _search(windows.value)(texts), HITS)("text"))
-    names = [f"searched_{block}" for block in range(blocks)]
-    hits = F.array_distinct(F.concat(*[F.col(f"{name}.hits") for name in names]))
-    return (docs.withColumns(dict(zip(names, found)))
-            .withColumns({"n_words": F.col(f"{names[0]}.n_words"), "hit_words": hits,
-                          "hit_items": F.array_distinct(F.concat(*[F.col(f"{name}.items") for name in names]))})
-            .drop(*names)
-            .withColumns({"n_hit": F.size("hit_words").cast("long"), "clean_text": F.arrow_udf(_cut, "string")("text", "hit_words")})
-            .drop("hit_words"))
+    blocks = (items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0) // BLOCK_BYTES + 1
+    if blocks > 1:
+        searched = _search_blocks(docs, items, blocks)
+    else:
+        windows = docs.sparkSession.sparkContext.broadcast(benchmark_windows(items.toArrow()))
+        searched = docs.withColumn("found", F.arrow_udf(lambda texts: _search(windows.value)(texts), HITS)("text")).select("*", "found.*")
+    hits = F.array_distinct("hits")
+    return searched.withColumns({"n_hit": F.size(hits).cast("long"), "hit_items": F.array_distinct("items"), "clean_text": F.arrow_udf(_cut, "string")("text", hits)})

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keelson.llm.columns import adds
 from keelson.llm.text import each, remembered
 from keelson.llm.word_scores import WordVectors, find_letters, sampled
 
@@ -90,6 +91,7 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
     return LanguageModel(languages, _log_frequencies(words) if words else {}, _log_frequencies(grams) if grams else {})
 
 
+@adds("lang_pred", "score")
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Every document with lang_pred and score, the share of the best language."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -98,5 +100,4 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         found = [shared.value.predict(text) for text in each(texts)]
         return pa.StructArray.from_arrays([pa.array([name for name, _ in found], pa.string()), pa.array([score for _, score in found], pa.float64())],
                                           ["lang_pred", "score"])
-    kept = [name for name in docs.columns if name not in ("lang_pred", "score")]
-    return docs.withColumn("predicted", F.arrow_udf(predict, "struct<lang_pred: string, score: double>")("text")).select(*kept, "predicted.*")
+    return docs.withColumn("predicted", F.arrow_udf(predict, "struct<lang_pred: string, score: double>")("text")).select("*", "predicted.*")

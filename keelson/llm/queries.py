@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from keelson.llm import bpe, compression_quality, decontaminate, language, near_duplicates, quality_rules, repeated_bytes, repeated_words, simhash, source_divergence, toxicity, web_archive, whitening
 from keelson.session import work_dir
 
+# A second late in the year 9999.
+LAST_SECOND = 253_402_000_000
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -32,9 +35,10 @@ def archive_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to archives and list their captures by URL.
 
     Pages carry no capture time; their ids stand in for it, one second each.
+    They start again at 1970 where the years would have more than four digits.
     """
     folder = f"{work_dir(spark, 'archives')}/pages"
-    web_archive.write_archives(_table(spark, data_dir, "pages").withColumn("captured_at", F.timestamp_seconds("page_id")), folder)
+    web_archive.write_archives(_table(spark, data_dir, "pages").withColumn("captured_at", F.timestamp_seconds(F.pmod("page_id", F.lit(LAST_SECOND)))), folder)
     return web_archive.merge_runs(web_archive.read_captures(spark, folder))
 
 

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelson.llm.columns import adds
 from keelson.llm.repeats import TEXT_KEY, batch, column, expand, keyed, repeated, with_text
 from keelson.llm.storage import stored
 from keelson.llm.suffix_array import common_prefixes, suffix_array
@@ -140,6 +141,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     n_spans=pa.array(count, pa.int64()), kept_sha256=pa.array(digest, pa.string()), kept_text=pa.array(kept, pa.string()))
 
 
+@adds("n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text")
 def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     """Every document with what is left of its text.
 
@@ -170,5 +172,4 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
             .withColumns({"n_removed": F.when(copy, F.col("n_bytes")).otherwise(F.coalesce("n_removed", F.lit(0))),
                           "n_spans": F.when(copy, 1).otherwise(F.coalesce("n_spans", F.lit(0))).cast("long"),
                           "kept_sha256": F.when(copy, F.sha2(F.lit(""), 256)).otherwise(F.coalesce("kept_sha256", "own_sha256")),
-                          "kept_text": F.when(copy, "").otherwise(F.coalesce("kept_text", "text"))})
-            .drop("text_a", "text_b", "own_sha256", "copied"))
+                          "kept_text": F.when(copy, "").otherwise(F.coalesce("kept_text", "text"))}))

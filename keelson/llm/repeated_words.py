@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelson.llm.columns import adds
 from keelson.llm.repeats import TEXT_KEY, batch, column, expand, keyed, repeated, with_text
 from keelson.llm.storage import stored
 from keelson.llm.text import SPACED, Hashes, Piece, Words, anchors, covered, each, find_words, pieces, releasing, word_hashes
@@ -98,6 +99,7 @@ def _all_words(texts: pa.Array) -> pa.Array:
                                       ["n_words", "sha256"])
 
 
+@adds("n_words", "n_removed", "kept_sha256", "kept_text")
 def remove_repeated_words(docs: DataFrame) -> DataFrame:
     """Every document without the 50-word passages of documents with smaller ids.
 
@@ -130,5 +132,4 @@ def remove_repeated_words(docs: DataFrame) -> DataFrame:
             .withColumns({"n_words": F.col("words.n_words"),
                           "n_removed": F.when(copy, F.col("words.n_words")).otherwise(F.coalesce("n_removed", F.lit(0))),
                           "kept_sha256": F.when(copy, F.sha2(F.lit(""), 256)).otherwise(F.coalesce("cut_sha256", "words.sha256")),
-                          "kept_text": F.when(copy, "").otherwise(F.coalesce("cut_text", "text"))})
-            .drop("words", "text_a", "text_b", "age", "first_id", "cut_sha256", "cut_text"))
+                          "kept_text": F.when(copy, "").otherwise(F.coalesce("cut_text", "text"))}))

@@ -24,7 +24,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm.text import U64, Hashes, each, mix, release_memory, releasing, remembered
@@ -220,11 +220,16 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     return model
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Every document with ``score``, the probability that it is toxic."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def toxicity_of(spark: SparkSession, text: Column | str, model: ToxicityModel) -> Column:
+    """The probability that a column of texts is toxic."""
+    shared = spark.sparkContext.broadcast(model)
 
     def score(texts: pa.Array) -> pa.Array:
         parts = [shared.value.score(texts.slice(start, 64).to_pylist()) for start in range(0, len(texts), 64)]
         return pa.array(np.concatenate([np.empty(0), *parts]))
-    return docs.withColumn("score", F.arrow_udf(score, "double")("text"))
+    return F.arrow_udf(score, "double")(text)
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Every document with ``score``, the probability that it is toxic."""
+    return docs.withColumn("score", toxicity_of(docs.sparkSession, "text", model))

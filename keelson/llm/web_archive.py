@@ -84,7 +84,7 @@ def _captures(content: bytes, archive: str) -> Iterator[tuple]:
         fields = dict(re.findall(r"([\w-]+): (.*)\r\n", content[offset:body].decode()))
         end = body + int(fields["Content-Length"])
         payload = content.index(b"\r\n\r\n", body) + 4
-        number = re.search(r"\d+", fields.get("WARC-Refers-To", ""))
+        number = re.search(r"-?\d+", fields.get("WARC-Refers-To", ""))
         page = re.search(r"-?\d+", fields["WARC-Record-ID"])
         if fields["WARC-Type"] == "revisit":
             size, digest = int(re.search(rb"Content-Length: (\d+)", content[body:payload])[1]), fields["WARC-Payload-Digest"].removeprefix("sha256:")

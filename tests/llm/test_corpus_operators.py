@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from keelson.llm import (bpe, compression_quality, decontaminate, graph, language, near_duplicates, quality_rules, repeated_bytes, repeated_words,
+from keelson.llm import (bpe, compression_quality, decontaminate, graph, language, near_duplicates, quality_rules, queries, repeated_bytes, repeated_words,
                          toxicity, web_archive)
 from keelson.llm.fm_index import FmIndex
 from keelson.llm.suffix_array import common_prefixes, suffix_array
@@ -155,6 +155,31 @@ def test_benchmark_passages(spark, docs, no_docs):
     assert decontaminate.remove_benchmark_passages(docs, benchmark.limit(0)).filter("n_hit > 0").count() == 0
 
 
+def test_benchmark_in_several_blocks(spark, docs, monkeypatch):
+    words = [text for text in (" ".join(_prose(1, 300)[start:start + 12]) for start in range(0, 280, 9))]
+    benchmark = spark.createDataFrame([*enumerate(words), (90, "one two"), (91, None)], "item_id long, text string")
+
+    def found():
+        rows = decontaminate.remove_benchmark_passages(docs, benchmark).collect()
+        return sorted((row.doc_id or -1, row.text or "", row.n_words, row.n_hit, sorted(row.hit_items), row.clean_text or "", row.word) for row in rows)
+    whole = found()
+    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", 900)
+    assert found() == whole and sum(row[3] > 0 for row in whole) > 4
+
+
+def test_columns_called_like_those_of_an_operator(spark, docs):
+    """Operators run on each other's results, and keep columns that they use the names of themselves."""
+    names = ["text_a", "copied", "many", "found", "words", "hits", "tokens", "predicted", "a.b"]
+    more = docs.filter("doc_id in (10, 11, 13, 14)").select("doc_id", "text", *[F.lit(name).alias(name) for name in names])
+    benchmark = more.select(F.col("doc_id").alias("item_id"), "text").filter("item_id = 13")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    result = repeated_words.remove_repeated_words(repeated_bytes.remove_repeated_bytes(repeated_bytes.remove_repeated_bytes(more)))
+    result = bpe.token_digests(decontaminate.remove_benchmark_passages(language.identify_languages(result, language.learn_languages(more.withColumn("lang", F.lit("aa")))), benchmark), path)
+    rows = result.collect()
+    assert len(rows) == 4 and all(row[name] == name for row in rows for name in names)
+    assert len(set(result.columns)) == len(result.columns) and {row.n_bytes for row in rows} == {len(row.text.encode()) for row in rows}
+
+
 def test_rule_ledger(docs, no_docs):
     entries = quality_rules.ledger(docs).cache()
     found = {row.doc_id: row for row in entries.collect()}
@@ -254,11 +279,18 @@ def test_merge_of_runs():
 
 def test_pipeline_stages_keep_columns_and_odd_rows(spark, small_dir):
     import corpus_pipeline
-    extra = "doc_id long, text string, lang string, source string, n_chars long"
-    docs = spark.createDataFrame([(number, text, None, None, len(text or "")) for number, text in _texts() if number != 22], extra)
+    extra = "doc_id long, text string, lang string, source string, n_chars long, score long, kept_text string, n_hit long"
+    docs = spark.createDataFrame([(number, text, None, None, len(text or ""), 7, "own", 8) for number, text in _texts() if number != 22], extra)
     for start in (docs, docs.limit(0)):
         current = start
         for name, stage in corpus_pipeline.STAGES:
             current = stage(spark, current, small_dir)
-            assert name == "token ids" or current.columns == docs.columns
+            assert name == "token ids" or current.columns == docs.columns and current.filter("score <> 7 or kept_text <> 'own' or n_hit <> 8").count() == 0
         assert (current.count() > 5) == (start is docs)
+
+
+def test_archive_index_takes_any_page_id(spark, tmp_path):
+    ids = [1, -5, (1 << 63) - 1, None]
+    spark.createDataFrame([(number, "http://a.org/", "x" * 200) for number in ids], "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = {row.page_id: row for row in queries.archive_index(spark, str(tmp_path)).collect()}
+    assert set(found) == set(ids) and {row.record_type for row in found.values()} == {"response", "revisit"} and found[1].refers_to == -5
