@@ -7,6 +7,8 @@ An empty table passes through all stages.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,20 +16,24 @@ from keelson.llm import bpe, decontaminate, near_duplicates, queries, repeated_b
 from keelson.session import work_dir
 
 
-def _with_text(changed: DataFrame, text: str, columns: list[str]) -> DataFrame:
-    """Documents with a new text, and with a new n_chars where the text differs."""
+def _with_text(docs: DataFrame, change: Callable[..., DataFrame], text: str, *more: DataFrame) -> DataFrame:
+    """Documents with the column ``text`` of an operator as their text, and a new n_chars where it differs.
+
+    Other columns get new names on the way, so that the operator's results replace none.
+    """
+    aside = [name if name in ("doc_id", "text") else f"own_{name}" for name in docs.columns]
+    changed = change(docs.toDF(*aside), *more)
     new: dict[str, Column] = {"text": F.col(text)}
-    if "n_chars" in columns:
-        new["n_chars"] = F.when(F.col(text).eqNullSafe(F.col("text")), F.col("n_chars")).otherwise(F.length(text).cast("long"))
-    return changed.withColumns(new).select(*columns)
+    if "n_chars" in docs.columns:
+        new["own_n_chars"] = F.when(F.col(text).eqNullSafe(F.col("text")), F.col("own_n_chars")).otherwise(F.length(text).cast("long"))
+    return changed.withColumns(new).select(*aside).toDF(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the toxicity model rejects."""
     learned_from = docs.select("doc_id", "text").filter(queries.fold(4) != 2)
     model = toxicity.learn_toxicity(learned_from, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    scored = toxicity.score_toxicity(docs, model)
-    return scored.filter(F.col("score") < toxicity.REJECTED_FROM).select(*docs.columns)
+    return docs.filter(toxicity.toxicity_of(spark, "text", model) < toxicity.REJECTED_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,13 +44,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_bytes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut long byte strings that stand in the corpus more than once out of every text."""
-    return _with_text(repeated_bytes.remove_repeated_bytes(docs), "kept_text", docs.columns)
+    return _with_text(docs, repeated_bytes.remove_repeated_bytes, "kept_text")
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of benchmark items out of every text."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return _with_text(decontaminate.remove_benchmark_passages(docs, benchmark), "clean_text", docs.columns)
+    return _with_text(docs, decontaminate.remove_benchmark_passages, "clean_text", benchmark)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
