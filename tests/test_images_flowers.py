@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from keelson.operators import images
 from keelson.sources import digits, flowers
@@ -17,6 +18,19 @@ def _images(spark, n=6, seed=0):
     return df, arr.astype(float) / 255.0
 
 
+def test_ingest_keeps_complete_images_and_quarantines_the_rest(spark, tmp_path):
+    # Made-up images: a repeat, one cut short, one without bytes, one without pixels.
+    raw, px = _images(spark, n=5)
+    odd = spark.createDataFrame([(7, "test", 1, bytearray(b"\x01\x02")), (8, "test", None, bytearray()), (9, "train", 2, None)], raw.schema)
+    table = raw.union(raw.filter("image_id < 2")).union(odd).withColumn("captured_at", F.timestamp_seconds(F.lit(0)))
+    table.write.parquet(f"{tmp_path}/digit_images.parquet")
+    images = {r["image_id"]: r["pixels"] for r in digits.ingest_images(spark, str(tmp_path), f"{tmp_path}/out").collect()}
+    np.testing.assert_allclose([images[i] for i in range(5)], px, rtol=1e-6)
+    assert len(images) == 5 and digits.decoded_images(spark, str(tmp_path)).count() == 5
+    cut = digits.quarantined_images(spark, f"{tmp_path}/out").collect()
+    assert {(r["image_id"], r["bytes"]) for r in cut} == {(7, 2), (8, 0), (9, None)}
+
+
 def test_decode_pool_conv(spark):
     raw, px = _images(spark)
     dec = raw.select("image_id", "split", "label", digits.decode_pixels("pixels").alias("pixels"))
