@@ -7,6 +7,7 @@ import pandas as pd
 
 from keelson.functions import conv_net
 from keelson.functions import dense_net as dn
+from keelson.operators import training
 from keelson.plans import pole
 
 
@@ -120,3 +121,12 @@ def test_array_helpers(spark):
     assert got["g"] == [[0.0, 1.0, 2.0], [3.0, 4.0, 5.0]] and got["f"] == got["d1"]
     assert all(d in (0.0, 2 * v) for d, v in zip(got["d"], got["f"]))
     assert feature_width(df, "v") == 6
+
+
+def test_partition_results_meet_in_small_groups(spark, monkeypatch):
+    monkeypatch.setattr(training, "FAN_IN", 2)
+    vectors = np.arange(18.0).reshape(9, 2)
+    rows = [(part, part + 1, 0.5, vector.tobytes()) for part, vector in enumerate(vectors) if part != 4]
+    found = training._reduce(spark.createDataFrame(rows, training._TAGGED_SCHEMA), 9)
+    assert len(found) <= 2 and sum(row["rows"] for row in found) == 40 and sum(row["loss"] for row in found) == 4
+    np.testing.assert_array_equal(sum(np.frombuffer(row["vec"]) for row in found), vectors.sum(axis=0) - vectors[4])
