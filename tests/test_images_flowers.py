@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from keelson.operators import images
+from keelson.plans import digits as digit_jobs
 from keelson.sources import digits, flowers
 
 
@@ -84,3 +86,11 @@ def test_flower_parsing(spark):
     assert sorted(r["line_no"] for r in quarantine.collect()) == [3, 5]
     mism = flowers.count_mismatches(df, ex).collect()
     assert [(r["declared_rows"], r["valid_rows"]) for r in mism] == [(4, 3)]
+
+
+def test_training_steps_span_frames():
+    rows = pd.DataFrame({"step": [0, 0, 0, 1, 2, 2], "label": [0, 1, 0, 1, 1, 0], "pixels": [np.full(784, i / 9) for i in range(6)]})
+    whole = pd.concat(digit_jobs._softmax_curve(iter([rows]), 0.5, 1))
+    cut = pd.concat(digit_jobs._softmax_curve(iter([rows[:2], rows[2:5], rows[5:]]), 0.5, 1))
+    assert whole["batch_rows"].tolist() == [3, 1, 2] and whole["batch_accuracy"].iloc[0] == 2 / 3
+    pd.testing.assert_frame_equal(whole, cut)
