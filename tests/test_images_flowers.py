@@ -88,6 +88,13 @@ def test_flower_parsing(spark):
     assert [(r["declared_rows"], r["valid_rows"]) for r in mism] == [(4, 3)]
 
 
+def test_large_batches_are_worked_on_in_parts():
+    frame = pd.DataFrame({"image_id": range(2 * images.IMAGES_AT_ONCE + 7)})
+    parts = list(images.slices(iter([frame, frame[:0], frame[:3]])))
+    assert [len(part) for part in parts] == [images.IMAGES_AT_ONCE, images.IMAGES_AT_ONCE, 7, 3]
+    assert pd.concat(parts)["image_id"].tolist() == [*frame["image_id"], 0, 1, 2]
+
+
 def test_training_steps_span_frames():
     rows = pd.DataFrame({"step": [0, 0, 0, 1, 2, 2], "label": [0, 1, 0, 1, 1, 0], "pixels": [np.full(784, i / 9) for i in range(6)]})
     whole = pd.concat(digit_jobs._softmax_curve(iter([rows]), 0.5, 1))
