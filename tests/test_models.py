@@ -76,3 +76,11 @@ def test_digit_training_curve_law(spark, mid_dir):
     # From zero weights every score ties, so the first batch is all predicted class 0.
     assert curve[0]["batch_accuracy"] <= 0.3
     assert np.mean([r["batch_accuracy"] for r in curve[-5:]]) >= 0.85
+
+
+def test_large_tables_are_dealt_out_before_a_fit(spark):
+    rows = spark.range(100).withColumnRenamed("id", "passenger_id").coalesce(1)
+    dealt = survival.dealt_out(rows, per_task=30)
+    assert dealt.rdd.getNumPartitions() == 4 and max(dealt.rdd.glom().map(len).collect()) < 50
+    assert dealt.exceptAll(rows).isEmpty() and dealt.count() == 100
+    assert survival.dealt_out(rows, per_task=101).rdd.getNumPartitions() == 1
