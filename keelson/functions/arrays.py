@@ -59,14 +59,15 @@ def sample_index(probs, u: Column) -> Column:
     Equal probabilities are equally likely.  A u above the (rounded) total
     falls on the last index with positive probability.
     """
-    p = _col(probs)
-    n = F.size(p)
-    cum = F.transform(p, lambda _x, i: F.aggregate(F.slice(p, 1, i + 1), F.lit(0.0),
-                                                   lambda acc, y: acc + y))
-    hits = F.filter(F.sequence(F.lit(0), n - 1), lambda i: F.element_at(cum, i + 1) > u)
-    last_positive = F.array_max(F.filter(F.sequence(F.lit(0), n - 1),
-                                         lambda i: F.element_at(p, i + 1) > 0))
-    return F.coalesce(F.element_at(hits, 1), last_positive).cast("int")
+    start = F.struct(F.lit(0.0).alias("total"), F.lit(0).alias("place"), F.lit(None).cast("int").alias("hit"),
+                     F.lit(None).cast("int").alias("last"))
+
+    def add(seen, p):
+        total, place = seen["total"] + p, seen["place"]
+        return F.struct(total.alias("total"), (place + 1).alias("place"),
+                        F.coalesce(seen["hit"], F.when(total > u, place)).alias("hit"),
+                        F.when(p > 0, place).otherwise(seen["last"]).alias("last"))
+    return F.aggregate(_col(probs), start, add, lambda seen: F.coalesce(seen["hit"], seen["last"]))
 
 
 def activation(values, kind: str) -> Column:

@@ -51,10 +51,8 @@ def noisy_greedy_actions(transitions: DataFrame, action_values: DataFrame,
 def boltzmann_actions(transitions: DataFrame, action_values: DataFrame,
                       temperature: float = 1.0, seed: int = 7) -> DataFrame:
     """An action drawn from softmax(Q / temperature)."""
-    j = attach_q(transitions, action_values)
-    return j.select("run_id", "t", sample_index(softmax("q", temperature),
-                                                uniform(seed, "boltzmann", *KEY))
-                    .alias("action"))
+    j = attach_q(transitions, action_values, derived={"chances": softmax("q", temperature)})
+    return j.select("run_id", "t", sample_index("chances", uniform(seed, "boltzmann", *KEY)).alias("action"))
 
 
 def bernoulli_actions(transitions: DataFrame, seed: int = 7) -> DataFrame:

@@ -10,7 +10,7 @@ broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.functions.arrays import argmax, logsumexp, softmax
@@ -52,12 +52,13 @@ def boltzmann_probabilities(action_values: DataFrame, temperature: float = 1.0)
     return qv.select("policy_id", "state", softmax("q", temperature).alias("probs"))
 
 
-def attach_q(transitions: DataFrame, action_values: DataFrame, next_state: bool = False
-             ) -> DataFrame:
+def attach_q(transitions: DataFrame, action_values: DataFrame, next_state: bool = False,
+             derived: dict[str, Column] | None = None) -> DataFrame:
     """Lake transitions whose policy has a Q-table, with its vector for the state
-    (``q``) and optionally for the next state (``next_q``)."""
+    (``q``) and optionally for the next state (``next_q``).  ``derived`` names columns
+    that follow from ``q``; they are computed once for each vector, not for each transition."""
     # At most one vector per (stored cell's policy, state): bounded by the stored rows × 16.
-    qv = broadcast_if_small(q_vectors(action_values), bound=action_values.select("policy_id"),
+    qv = broadcast_if_small(q_vectors(action_values).withColumns(derived or {}), bound=action_values.select("policy_id"),
                             per_row=LAKE_STATES)
     lake = transitions.filter(F.col("env") == "lake")
     out = lake.join(qv, ["policy_id", "state"])

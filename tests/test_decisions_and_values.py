@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from keelson.functions.arrays import argmax, logsumexp, softmax
+from keelson.functions.arrays import argmax, logsumexp, sample_index, softmax
 from keelson.functions.schedules import inverse_decay, linear_anneal
 from keelson.operators import decisions, matrices, networks, qtables, replay, values
 
@@ -247,3 +247,12 @@ def test_random_and_bernoulli_shares(spark):
     assert b.count() == 20000
     share = b.agg(F.avg("sampled_action")).first()[0]
     assert abs(share - 0.8) < 0.02
+
+
+def test_a_draw_passes_over_its_chances_once(spark):
+    cases = [([0.25, 0.25, 0.5], 0.0, 0), ([0.25, 0.25, 0.5], 0.25, 1), ([0.25, 0.25, 0.5], 0.999, 2),
+             ([0.0, 0.5, 0.4, 0.0], 0.95, 2), ([0.0, 1.0], 0.0, 1), ([], 0.5, None)]
+    rows = spark.createDataFrame([(chances, u, place) for chances, u, place in cases], "chances array<double>, u double, place int")
+    drawn = rows.select(sample_index("chances", F.col("u")).alias("drawn"), "place")
+    assert [row["drawn"] for row in drawn.collect()] == [place for *_, place in cases]
+    assert str(sample_index("chances", F.col("u"))).count("chances") == 1
