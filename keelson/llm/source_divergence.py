@@ -1,10 +1,10 @@
 """How the word use of each source differs from that of the others.
 
-1. Each task folds whole documents into stripes: for every term of a language,
-   the number of documents and of occurrences by source.  A task with many
-   terms hands out what it has and starts again, so its memory is bounded.
-2. Stripes of the same term are merged.  Terms of few documents are left out.
-3. The merged stripes give smoothed shares in whole steps of a billionth, and
+1. Each task counts the terms of whole documents, many texts at a time: for every
+   language, source and term the number of documents and of occurrences.  A task
+   with many terms hands out what it has and starts again, so its memory is bounded.
+2. Counts of the same term are added.  Terms of few documents are left out.
+3. The added counts give smoothed shares in whole steps of a billionth, and
    from them squared differences in whole numbers: all sums are exact.
 
 Defined results: a null text, language or source counts as an empty one.
@@ -14,7 +14,6 @@ terms, all differences are 0 and no terms are listed.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,63 +22,69 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.llm.storage import stored
-from keelson.llm.text import each, releasing
+from keelson.llm.text import LOWER, Piece, find_words, pieces, releasing
 from keelson.operators.sizing import broadcast_if_small
 
 LEAST_DOCUMENTS = 3
 MOST_TERMS = 200
 SHARES = 1_000_000_000
-# Terms and sources in one task's stripes before it hands them out.
+# Counts that one task holds before it hands them out, and how many at once.
 HELD_CELLS = 400_000
+BATCH_CELLS = 20_000
 # Groups of language and source that are sent to all tasks; more are joined.
 MOST_SENT_GROUPS = 100_000
 # Letters and all characters beyond ASCII; in UTF-8 these are the bytes from 0x80.
-TERM = re.compile(rb"[A-Za-z\x80-\xff]+")
+LETTERS = np.zeros(256, dtype=bool)
+LETTERS[0x41:0x5B] = LETTERS[0x61:0x7B] = LETTERS[0x80:] = True
 
-_STRIPES = "lang string, term string, sources array<struct<source:string,docs:bigint,count:bigint>>"
-_ENTRY = pa.list_(pa.struct([("source", pa.string()), ("docs", pa.int64()), ("count", pa.int64())]))
+_CELLS = "lang string, source string, term string, docs long, count long"
 
 
-def _hand_out(stripes: dict[tuple[str, bytes], dict[str, list[int]]]) -> Iterator[pa.RecordBatch]:
-    keys = list(stripes)
-    for start in range(0, len(keys), 20_000):
-        some = keys[start:start + 20_000]
-        entries = [[{"source": source, "docs": docs, "count": count} for source, (docs, count) in stripes[key].items()] for key in some]
-        yield pa.RecordBatch.from_pydict({"lang": pa.array([lang for lang, _ in some], pa.string()), "term": pa.array([term for _, term in some], pa.binary()).cast(pa.string()),
-                                          "sources": pa.array(entries, _ENTRY)})
+def _count(piece: Piece, langs: pa.DictionaryArray, sources: pa.DictionaryArray) -> pa.Table:
+    """``_CELLS`` of the texts of a piece, each of the language and source at its place."""
+    words = find_words(piece.data, piece.bounds, LETTERS)
+    ends = np.concatenate([[0], np.cumsum(words.ends - words.starts)])
+    letters = LOWER[piece.data[LETTERS[piece.data]]]
+    terms = pa.Array.from_buffers(pa.large_string(), len(words.starts), [None, pa.py_buffer(ends), pa.py_buffer(letters)]).dictionary_encode()
+    known = len(terms.dictionary)
+    used, counts = np.unique(words.texts() * known + terms.indices.to_numpy(), return_counts=True)
+    texts, numbers = np.divmod(used, max(known, 1))
+    groups = langs.indices.to_numpy().astype(np.int64) * len(sources.dictionary) + sources.indices.to_numpy()
+    cells, places, docs = np.unique(groups[texts] * known + numbers, return_inverse=True, return_counts=True)
+    totals = np.zeros(len(cells), np.int64)
+    np.add.at(totals, places, counts)
+    groups, numbers = np.divmod(cells, max(known, 1))
+    return pa.table({"lang": langs.dictionary.take(pa.array(groups // len(sources.dictionary))), "source": sources.dictionary.take(pa.array(groups % len(sources.dictionary))),
+                     "term": terms.dictionary.take(pa.array(numbers)).cast(pa.string()), "docs": docs, "count": totals})
+
+
+def _add_cells(held: list[pa.Table]) -> pa.Table:
+    keys = ["lang", "source", "term"]
+    added = pa.concat_tables(held).group_by(keys, use_threads=False).aggregate([("docs", "sum"), ("count", "sum")])
+    return added.select([*keys, "docs_sum", "count_sum"]).rename_columns([*keys, "docs", "count"])
 
 
 @releasing
 def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stripes of a partition's documents."""
-    stripes: dict[tuple[str, bytes], dict[str, list[int]]] = {}
-    cells = 0
-    for held in batches:
-        for text, lang, source in zip(each(held.column("text")), held.column("lang").to_pylist(), held.column("source").to_pylist()):
-            counts: dict[bytes, int] = {}
-            for found in TERM.finditer(text.encode().lower()):  # lower() of bytes changes A-Z only
-                term = found[0]
-                counts[term] = counts.get(term, 0) + 1
-            for term, count in counts.items():
-                stripe = stripes.setdefault((lang, term), {})
-                entry = stripe.get(source)
-                if entry is None:
-                    stripe[source] = [1, count]
-                    cells += 1
-                else:
-                    entry[0] += 1
-                    entry[1] += count
-            if cells > HELD_CELLS:
-                yield from _hand_out(stripes)
-                stripes, cells = {}, 0
-    yield from _hand_out(stripes)
-
-
-def term_stripes(docs: DataFrame) -> DataFrame:
+    """``_CELLS`` of a partition's documents."""
+    held: list[pa.Table] = []
+    for batch in batches:
+        langs, sources = (batch.column(name).dictionary_encode() for name in ("lang", "source"))
+        for piece in pieces(batch.column("text")):
+            held.append(_count(piece, langs.slice(piece.first, len(piece)), sources.slice(piece.first, len(piece))))
+            if sum(map(len, held)) > 2 * HELD_CELLS:
+                held = [_add_cells(held)]
+                if len(held[0]) > HELD_CELLS:
+                    yield from held.pop().to_batches(max_chunksize=BATCH_CELLS)
+    if held:
+        yield from _add_cells(held).to_batches(max_chunksize=BATCH_CELLS)
+
+
+def term_uses(docs: DataFrame) -> DataFrame:
     """``lang``, ``term``, ``docs`` and ``counts``, a map from each source to its occurrences."""
     texts = docs.select(*[F.coalesce(name, F.lit("")).alias(name) for name in ("text", "lang", "source")])
-    entries = texts.mapInArrow(_fold, _STRIPES).repartition("lang", "term").select("lang", "term", F.inline("sources"))
-    return (entries.groupBy("lang", "term", "source").agg(F.sum("docs").alias("docs"), F.sum("count").alias("count"))
+    return (texts.mapInArrow(_fold, _CELLS).repartition("lang", "term")
+            .groupBy("lang", "term", "source").agg(F.sum("docs").alias("docs"), F.sum("count").alias("count"))
             .groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.map_from_entries(F.collect_list(F.struct("source", "count"))).alias("counts")))
 
 
@@ -123,14 +128,14 @@ def source_divergence(docs: DataFrame) -> DataFrame:
     language, part ``term`` the terms that the source uses more than its
     language does, at most 200 of them.
     """
-    stripes = stored(term_stripes(docs).filter(F.col("docs") >= LEAST_DOCUMENTS))
-    counted = stripes.select("lang", F.explode("counts").alias("source", "count")).groupBy("lang", "source").agg(F.sum("count").alias("total"))
+    uses = stored(term_uses(docs).filter(F.col("docs") >= LEAST_DOCUMENTS))
+    counted = uses.select("lang", F.explode("counts").alias("source", "count")).groupBy("lang", "source").agg(F.sum("count").alias("total"))
     groups = stored(docs.select(*[F.coalesce(name, F.lit("")).alias(name) for name in ("lang", "source")]).distinct()
                     .join(counted, ["lang", "source"], "left").fillna(0, ["total"]))
     langs = (groups.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("source", "total"))).alias("sources"), F.sum("total").alias("all"))
-             .join(stripes.groupBy("lang").agg(F.count("*").alias("terms")), "lang", "left"))
+             .join(uses.groupBy("lang").agg(F.count("*").alias("terms")), "lang", "left"))
 
-    known = stripes.join(broadcast_if_small(langs, MOST_SENT_GROUPS, bound=groups), "lang")
+    known = uses.join(broadcast_if_small(langs, MOST_SENT_GROUPS, bound=groups), "lang")
     counts = F.transform("sources", lambda group: F.coalesce(F.col("counts")[group["source"]], F.lit(0).cast("long")))
     shares = F.zip_with("counts", "sources", lambda count, group: _share(count, group["total"], F.col("terms")))
     used = F.aggregate("counts", F.lit(0).cast("long"), lambda total, count: total + count)

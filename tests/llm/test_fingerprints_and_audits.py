@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -117,13 +118,20 @@ def test_source_divergence(spark, monkeypatch):
     rows += [(None, "en", "silent"), ("12 34", "en", "digits"), ("", "none", "alone"), (None, "none", "other"), ("rare words", "few", "a"), ("rare words", "few", "b")]
     docs = spark.createDataFrame([(*row, "clash", 1) for row in rows], "text string, lang string, source string, term string, counts int")
     want = _plain_divergence(rows)
-    for cells in (source_divergence.HELD_CELLS, 50):  # the second hands out stripes many times
+    for cells in (source_divergence.HELD_CELLS, 50):  # the second hands out counts many times
         monkeypatch.setattr(source_divergence, "HELD_CELLS", cells)
         found = source_divergence.source_divergence(docs).collect()
         assert {tuple(row[:4]): (row.value, row["rank"]) for row in found} == want and len(found) == len(want)
     assert source_divergence.source_divergence(docs.limit(0)).count() == 0
 
 
+def test_terms_are_counted_once_per_task():
+    texts = ["Sea sea", "sea 1", "land", "", "SEA,land"]
+    batch = pa.RecordBatch.from_pydict({"text": texts, "lang": ["en"] * 5, "source": ["x", "x", "x", "x", "y"]})
+    found = [tuple(row.values()) for part in source_divergence._fold(iter([batch, batch])) for row in part.to_pylist()]
+    assert sorted(found) == [("en", "x", "land", 2, 2), ("en", "x", "sea", 4, 6), ("en", "y", "land", 2, 2), ("en", "y", "sea", 2, 2)]
+
+
 def test_whitening_factors():
     chosen = np.random.default_rng(4)
     for width, rank in ((1, 1), (7, 3), (20, 20)):
