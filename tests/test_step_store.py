@@ -38,6 +38,16 @@ def test_daily_loads(spark, small_dir):
     assert _same(step_store.clean_steps(spark, store), step_log.clean_steps(spark, small_dir))
 
 
+def test_a_load_writes_only_what_it_adds(spark):
+    store = f"{work_dir(spark, 'added-test')}/steps"
+    for day, steps_of_day in ((1, range(50)), (2, range(48, 60)), (3, range(60, 65)), (3, range(60, 65))):
+        records = [_record(100 * day + t, t, day) for t in steps_of_day]
+        step_store.load_delivery(spark, store, spark.createDataFrame(records, step_log.STEP_LOG_SCHEMA), buckets=1)
+    written = spark.read.parquet(f"{store}/steps")
+    assert sorted(row["count"] for row in written.groupBy("folder").count().collect()) == [5, 12, 50]
+    assert step_store.clean_steps(spark, store).count() == 65
+
+
 def _record(step_id, t, day, reward=1.0, run=1):
     """A lake step that the test makes up."""
     at = dt.datetime(2026, 2, day, 12)
