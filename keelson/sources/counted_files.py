@@ -1,8 +1,9 @@
 """Counted text files, read straight from a folder.
 
 ``spark.read.format("counted_files").load(folder)`` gives every line below a
-folder with its number.  Each file is one partition: its first line is a header
+folder with its number.  A file lies in one partition: its first line is a header
 that the other lines depend on, so a file is read in order and as a stream.
+Small files share a partition, since starting a task takes longer than reading them.
 """
 
 from __future__ import annotations
@@ -17,12 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 LINES_PER_BATCH = 10_000
+# A partition is full once it has as many files or bytes.
+FILES_PER_PARTITION = 50
+BYTES_PER_PARTITION = 32 << 20
 LINES = pa.schema([("path", pa.string()), ("line_no", pa.int64()), ("line", pa.string())])
 
 
 @dataclass
-class CountedFile(InputPartition):
-    path: str
+class FileGroup(InputPartition):
+    paths: list[str]
 
 
 class CountedFileReader(DataSourceReader):
@@ -33,25 +37,37 @@ class CountedFileReader(DataSourceReader):
         files, root = fs.FileSystem.from_uri(self.folder)
         return files, root.rstrip("/")
 
-    def partitions(self) -> list[CountedFile]:
+    def partitions(self) -> list[FileGroup]:
         files, root = self._open()
-        found = files.get_file_info(fs.FileSelector(root, recursive=True))
-        return [CountedFile(info.path[len(root) + 1:]) for info in found
-                if info.is_file and not info.base_name.startswith(("_", "."))]
-
-    def read(self, partition: CountedFile | None) -> Iterator[pa.RecordBatch]:
+        groups, size = [], 0
+        for info in files.get_file_info(fs.FileSelector(root, recursive=True)):
+            if not info.is_file or info.base_name.startswith(("_", ".")):
+                continue
+            if not groups or len(groups[-1].paths) == FILES_PER_PARTITION or size + info.size > BYTES_PER_PARTITION:
+                groups.append(FileGroup([]))
+                size = 0
+            groups[-1].paths.append(info.path[len(root) + 1:])
+            size += info.size
+        return groups
+
+    def read(self, partition: FileGroup | None) -> Iterator[pa.RecordBatch]:
         if partition is None:  # a folder without files
             return
         files, root = self._open()
-        with files.open_input_stream(f"{root}/{partition.path}") as stream:
-            first, lines = 0, []
-            for line in io.BufferedReader(stream):
-                lines.append(line.removesuffix(b"\n").decode("utf-8", "replace"))
-                if len(lines) == LINES_PER_BATCH:
-                    yield _batch(partition.path, first, lines)
-                    first, lines = first + len(lines), []
-            if lines or first == 0:
-                yield _batch(partition.path, first, lines or [""])
+        for path in partition.paths:
+            with files.open_input_stream(f"{root}/{path}") as stream:
+                yield from _lines(path, stream)
+
+
+def _lines(path: str, stream: pa.NativeFile) -> Iterator[pa.RecordBatch]:
+    first, lines = 0, []
+    for line in io.BufferedReader(stream):
+        lines.append(line.removesuffix(b"\n").decode("utf-8", "replace"))
+        if len(lines) == LINES_PER_BATCH:
+            yield _batch(path, first, lines)
+            first, lines = first + len(lines), []
+    if lines or first == 0:
+        yield _batch(path, first, lines or [""])
 
 
 def _batch(path: str, first: int, lines: list[str]) -> pa.RecordBatch:

@@ -60,6 +60,15 @@ def test_long_files_keep_their_line_numbers(spark, tmp_path, monkeypatch):
     assert [(r["line_no"], r["line"]) for r in read] == list(enumerate(text))
 
 
+def test_small_files_share_partitions(spark, tmp_path):
+    for i in range(2 * counted_files.FILES_PER_PARTITION + 1):
+        (tmp_path / f"{i}.csv").write_text(f"{i}\n")
+    read = counted_files.read_counted_files(spark, str(tmp_path))
+    assert read.rdd.getNumPartitions() == 3
+    assert {(r["path"], r["line_no"], r["line"]) for r in read.collect()} == {
+        (f"{i}.csv", 0, str(i)) for i in range(2 * counted_files.FILES_PER_PARTITION + 1)}
+
+
 def test_files_give_the_examples_of_their_lines(spark, folder):
     """Reading files is the same as parsing a table of their lines."""
     table = [(name, name, i, line) for name, content in FILES.items() if name != "_SUCCESS"
