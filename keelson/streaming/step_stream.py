@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.operators import episodes, values
+from keelson.operators.sizing import broadcast_if_small
 from keelson.sources import step_log
 from keelson.session import path_exists
 from keelson.sources.versions import latest_version
@@ -76,9 +77,16 @@ def latest_view(spark: SparkSession, store: str, view: str) -> DataFrame:
     return df.join(newest, ["run_id", "batch_id"], "left_semi").drop("batch_id")
 
 
+# What episodes are summed up from.  Only these columns of the stored versions are shuffled.
+EPISODE_INPUTS = ["run_id", "t", "step_id", "ingested_at", "env", "reward", "done", "reason"]
 EPISODE_COLUMNS = ["run_id", "episode", "env", "total_reward", "steps", "first_t", "last_t"]
 
 
+def _touched_by(spark: SparkSession, store: str, batch_id: int) -> DataFrame:
+    """The runs of one batch: few enough, as a rule, to spare the stored versions a shuffle."""
+    return spark.read.parquet(f"{store}/touched/batch_id={batch_id}").select("run_id")
+
+
 def _saved_episode_states(spark: SparkSession, store: str, batch_id: int) -> DataFrame | None:
     if not path_exists(spark, f"{store}/epstate"):
         return None
@@ -89,6 +97,13 @@ def _saved_episode_states(spark: SparkSession, store: str, batch_id: int) -> Dat
             .dropDuplicates(["run_id"]))
 
 
+def _episodes_of(versions: DataFrame) -> DataFrame:
+    """The episodes of stored versions, finished or not."""
+    winners = latest_version(versions.select(*EPISODE_INPUTS), ["run_id", "t"], ["ingested_at", "step_id"])
+    unused = {field.name: F.lit(None).cast(field.dataType) for field in step_log.STEP_LOG_SCHEMA if field.name not in EPISODE_INPUTS}
+    return episodes.episode_summary(episodes.build_transitions(step_log.clean_steps_from(winners.withColumns(unused))))
+
+
 def _refresh_episodes(spark: SparkSession, store: str, batch_id: int, batch_winners: DataFrame,
                       stored: DataFrame) -> None:
     """Write the touched runs' newly finished episodes and their episode state.
@@ -108,11 +123,11 @@ def _refresh_episodes(spark: SparkSession, store: str, batch_id: int, batch_winn
         resume = (saved.join(first_new, "run_id")
                   .filter(F.col("_first_t") > F.col("t_last"))
                   .select("run_id", "t_last", "t_from", "done_count", "base"))
-        versions = (stored.join(resume.select("run_id", "t_from"), "run_id", "left")
+        small = broadcast_if_small(resume.select("run_id", "t_from"), bound=_touched_by(spark, store, batch_id))
+        versions = (stored.join(small, "run_id", "left")
                     .filter(F.col("t_from").isNull() | (F.col("t") >= F.col("t_from")))
                     .drop("t_from"))
-    clean = step_log.clean_steps_from(current_winners(versions))
-    ep = episodes.episode_summary(episodes.build_transitions(clean))
+    ep = _episodes_of(versions)
     if resume is not None:
         ep = (ep.join(resume.select("run_id", "done_count"), "run_id", "left")
               .withColumn("episode", F.col("episode") + F.coalesce("done_count", F.lit(0)))
@@ -180,7 +195,8 @@ def _refresh_qtables(spark: SparkSession, store: str, batch_id: int, batch_winne
         resume = (saved.join(first_new, "run_id")
                   .filter(F.col("_first_t") > F.col("t_next"))
                   .select("run_id", "t_next", "q", "touched"))
-        versions = (stored.join(resume.select("run_id", "t_next"), "run_id", "left")
+        small = broadcast_if_small(resume.select("run_id", "t_next"), bound=_touched_by(spark, store, batch_id))
+        versions = (stored.join(small, "run_id", "left")
                     .filter(F.col("t_next").isNull() | (F.col("t") >= F.col("t_next")))
                     .drop("t_next"))
     rows = step_log.clean_steps_from(current_winners(versions))
@@ -209,7 +225,7 @@ def make_batch_handler(store: str, views: tuple[str, ...] = ()):
         buckets = [r[0] for r in touched.select("run_bucket").distinct().collect()]
         stored = (spark.read.parquet(f"{store}/versions")
                   .filter(F.col("run_bucket").isin(buckets)))
-        runs = stored.join(touched, ["run_bucket", "run_id"], "left_semi")
+        runs = stored.join(broadcast_if_small(_touched_by(spark, store, batch_id)), "run_id", "left_semi")
         batch_winners = spark.read.parquet(f"{store}/versions/batch_id={batch_id}")
         if "episodes" in views:
             _refresh_episodes(spark, store, batch_id, batch_winners, runs)

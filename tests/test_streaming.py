@@ -57,3 +57,14 @@ def test_stream_restart_equals_batch(spark, small_dir):
     q_got = step_stream.qtables(spark, store)
     assert q_got.select(*q_want.columns).exceptAll(q_want).count() == 0
     assert q_want.exceptAll(q_got.select(*q_want.columns)).count() == 0
+
+
+def test_episodes_read_no_observations(spark, small_dir, tmp_path):
+    """Observations are most of a step's bytes, and no episode total needs them."""
+    raw = read_table(spark, small_dir, "step_log")
+    step_log.winning_records(raw).write.parquet(str(tmp_path / "versions"))
+    found = step_stream._episodes_of(spark.read.parquet(str(tmp_path / "versions")))
+    scans = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "ReadSchema" in line]
+    assert scans and not any("obs" in line.split("ReadSchema")[1] for line in scans)
+    want = episodes.episode_summary(episodes.build_transitions(step_log.clean_steps(spark, small_dir)))
+    assert found.exceptAll(want).count() == 0 and want.exceptAll(found).count() == 0
