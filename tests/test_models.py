@@ -6,10 +6,12 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from keelson.operators import features as feat
 from keelson.plans import flowers, survival
 from keelson.session import work_dir
-from keelson.sources import params
+from keelson.sources import params, passengers
 
 
 def _check_predictions(df, n_test):
@@ -84,3 +86,19 @@ def test_large_tables_are_dealt_out_before_a_fit(spark):
     assert dealt.rdd.getNumPartitions() == 4 and max(dealt.rdd.glom().map(len).collect()) < 50
     assert dealt.exceptAll(rows).isEmpty() and dealt.count() == 100
     assert survival.dealt_out(rows, per_task=101).rdd.getNumPartitions() == 1
+
+
+def test_large_forests_take_alike_passengers_together(spark, mid_dir, monkeypatch):
+    rows = survival._with_vector(feat.features_one_hot(passengers.train_rows(spark, mid_dir)), True).withColumn("label", F.col("label").cast("double"))
+    copies = rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(9)))).withColumn("passenger_id", F.col("passenger_id") * 10 + F.col("copy"))
+    groups = survival.alike_together(copies, most=5)
+    total = groups.agg(F.sum("weight").alias("all"), F.max("weight").alias("most"), F.sum(F.col("weight") * F.col("label")).alias("survived"), F.count("*").alias("groups")).first()
+    assert total["all"] == pytest.approx(copies.count()) and total["most"] <= 5
+    assert total["survived"] == pytest.approx(copies.filter("label = 1").count())
+    assert total["groups"] < copies.count() / 3
+
+    monkeypatch.setattr(survival, "ROWS_ONE_BY_ONE", 500)
+    fit, hold = rows.filter("passenger_id % 5 > 0"), rows.filter("passenger_id % 5 = 0")
+    model = survival.fitted(survival.forest(trees=20), fit)
+    assert model.getWeightCol() == "weight"
+    assert model.transform(hold).filter("label <> prediction").count() <= 0.2 * hold.count()
